@@ -1,0 +1,54 @@
+"""Joins of sales to their lookups and per-sale summaries.
+
+Lookups are broadcast only when a bounded count proves them small; otherwise
+the join is a shuffle join, where adaptive execution splits a skewed key (such
+as the house advisor that books a fifth of all sales) across several tasks.
+Every join between tenant tables also matches on ``origen``, since ids are
+unique only within a tenant.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a lookup side is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def rows_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The count stops reading once it passes the bound, so checking a large
+    table costs at most ``max_rows + 1`` rows, never a full scan.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven under ``max_rows``."""
+    return F.broadcast(df) if rows_at_most(df, max_rows) else df
+
+
+def lookup_join(
+    left: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str] | object,
+    how: str = "left",
+    max_broadcast_rows: int | None = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Left-join a lookup; unmatched rows of ``left`` keep NULLs.
+
+    ``max_broadcast_rows=None`` skips the size check and leaves the strategy
+    to the optimizer (used for per-sale summaries, which are already
+    partitioned by the sale key).
+    """
+    right = lookup if max_broadcast_rows is None else bounded_broadcast(lookup, max_broadcast_rows)
+    return left.join(right, on=on, how=how)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename some columns and keep the rest (``withColumnsRenamed``)."""
+    return df.withColumnsRenamed(mapping)
