@@ -1,5 +1,5 @@
 -- Arrears of each reportable sale as of :as_of, in Spark SQL.
--- Tables are referenced as {name}; run it with cartera.sources.tables.sql_file_query.
+-- Tables are referenced by their names in braces; run it with cartera.sources.tables.sql_file_query.
 WITH schedule AS (
   SELECT
     origen,

@@ -9,10 +9,10 @@ from collections import Counter
 
 import duckdb
 
-from cartera.jobs import ingest, names, receipts, sales, schedule, statement
+from cartera.jobs import ingest, names, receipts, reports, sales, schedule, statement, streams
 from cartera.sources.schemas import SCHEMAS
 
-JOB_MODULES = (ingest, names, receipts, sales, schedule, statement)
+JOB_MODULES = (ingest, names, receipts, reports, sales, schedule, statement, streams)
 
 
 def job(name: str):
