@@ -23,7 +23,8 @@ def as_column(c: Column | str) -> Column:
 def valid_date(text: Column | str) -> Column:
     """Calendar date of ``YYYY-MM-DD`` text, NULL for zero, impossible or other text."""
     t = as_column(text)
-    return F.when(t.rlike(DATE_TEXT_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    # The pattern fixes the shape; the cast then rejects impossible days.
+    return F.when(t.rlike(DATE_TEXT_PATTERN), t.try_cast("date"))
 
 
 def date_of(ts: Column | str) -> Column:

@@ -9,7 +9,8 @@ unique only within a tenant.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,26 @@ def rows_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_sides(frames: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> set[str]:
+    """Names of the frames proven to hold at most ``max_rows`` rows.
+
+    The bounded counts run as concurrent Spark jobs; each reads at most
+    ``max_rows + 1`` rows, so a large table is never scanned in full.
+    """
+    if not frames:
+        return set()
+    names = list(frames)
+    with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
+        fits = list(pool.map(lambda n: rows_at_most(frames[n], max_rows), names))
+    return {name for name, ok in zip(names, fits) if ok}
+
+
+def broadcast_small(frames: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
+    """The same frames, those proven small marked for broadcast (one size-check job)."""
+    small = small_sides(frames, max_rows)
+    return {name: F.broadcast(df) if name in small else df for name, df in frames.items()}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when its size is proven under ``max_rows``."""
     return F.broadcast(df) if rows_at_most(df, max_rows) else df
