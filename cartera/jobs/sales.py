@@ -105,18 +105,16 @@ def unit_key(
 ) -> DataFrame:
     """Display key of each reportable sale's unit."""
     t = Tables(spark, tables_dir)
-    dev_map = development_map(t.nombre_desarrollo).select("map_nombre", "DesarrolloCanonico")
-    # A raw name mapped to several sections is one canonical name: keep one row per name.
-    canonical = dev_map.groupBy("map_nombre").agg(
+    # One row per raw name: is any of its canonical names told apart by stage?
+    names = development_map(t.nombre_desarrollo).groupBy("map_nombre").agg(
         F.max(F.col("DesarrolloCanonico").isin(*staged)).alias("staged")
     )
-    out = lookup_join(_sale_units(t), canonical, F.col("nombre_desarrollo") == F.col("map_nombre"))
-    staged_name = F.when(F.col("staged"), F.lit(staged[0] if staged else None))
+    out = lookup_join(_sale_units(t), names, F.col("nombre_desarrollo") == F.col("map_nombre"))
     return out.select(
         *SALE_KEY,
-        build_unit_key(
-            F.col("nombre_desarrollo"), F.col("numero_unidad"), F.col("numero_etapa"), staged_name, staged
-        ).alias("id"),
+        build_unit_key(F.col("nombre_desarrollo"), F.col("numero_unidad"), F.col("numero_etapa"), F.col("staged")).alias(
+            "id"
+        ),
     )
 
 

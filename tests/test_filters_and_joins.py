@@ -58,7 +58,8 @@ def test_unit_key(spark):
          ("AFRICA", "U-1", None, "Brisa Dorada")],
         "raw string, unit string, stage string, canonical string",
     )
-    got = [r[0] for r in df.select(unit_key(F.col("raw"), F.col("unit"), F.col("stage"), F.col("canonical"))).collect()]
+    staged = F.col("canonical").isin("Brisa Dorada")
+    got = [r[0] for r in df.select(unit_key(F.col("raw"), F.col("unit"), F.col("stage"), staged)).collect()]
     assert got == ["AFRICA U-1 2", "ASIA U-1", "MIDDLE EAST U-1", None]
 
 

@@ -52,3 +52,33 @@ def test_comment_text_is_never_read(plan_text):
 def test_only_approved_receipts_are_read(plan_text):
     scan = next(block for block in plan_text.split("\n\n") if "/ingreso.parquet]" in block)
     assert "IsNotNull(fecha_aprobacion)" in scan
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_shuffle_joins_give_the_same_statement(spark, odd_dir, no_broadcast):
+    """The plan used when lookups outgrow the broadcast bound returns the same rows."""
+    from cartera.plans.statement import account_statement as build
+    from cartera.sources.tables import Tables
+
+    tables = Tables(spark, odd_dir)
+    shuffled = build(tables, AS_OF, max_broadcast_rows=0)
+    text = _plan(shuffled)
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    default = build(tables, AS_OF)
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert rows(shuffled) == rows(default)
