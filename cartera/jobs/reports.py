@@ -13,8 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartera.functions.dates import resolve_as_of
-from cartera.functions.dates import valid_date
+from cartera.functions.dates import resolve_as_of, valid_date
 from cartera.operators.filters import dynamic_filters, reportable
 from cartera.plans import arrears
 from cartera.plans import reports as plan

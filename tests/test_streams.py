@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cartera.jobs import streams
 from cartera.operators.summaries import latest_approved_receipt, legal_approval_date
-from cartera.sources.schemas import SCHEMAS
 from cartera.sources.tables import read_table
 
 
@@ -68,4 +67,3 @@ def test_approvals_stream_equals_batch(spark, small_dir, area):
                                         checkpoint=f"{area}/ck", max_files_per_trigger=1, buckets=4)
     assert _bag(got) == _bag(legal_approval_date(log))
     assert set(got.columns) == {"origen", "id_venta", "fecha_firma_contrato"}
-    assert SCHEMAS["bitacora_venta"]
