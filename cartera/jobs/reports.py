@@ -169,21 +169,28 @@ def overdue_collections_report(
     return spark.createDataFrame([], query(day, {}).schema)
 
 
-def default_batch(spark: SparkSession, tables_dir: str, root: str) -> list[plan.ReportSpec]:
-    """The reports produced together every day."""
-    return [
+def default_batch(spark: SparkSession, tables_dir: str, root: str) -> tuple[list[plan.ReportSpec], plan.SharedInput]:
+    """The reports produced together every day, and the worklist base they share."""
+
+    def build_base(day: dt.date) -> DataFrame:
+        t = Tables(spark, tables_dir)
+        return plan.overdue_collections_base(t.venta, t.tabla_pagos, t.cliente, t.seguimiento, day)
+
+    base = plan.SharedInput(build_base)
+
+    def collections(day: dt.date, flags: Mapping[str, bool]) -> DataFrame:
+        return plan.filter_collections(base(day), flags, day)
+
+    specs = [
         plan.ReportSpec(
             "estado_de_cuenta", _statement_query(spark, tables_dir), f"{root}/estado_de_cuenta", STATEMENT_REPORT_FLAGS
         ),
-        plan.ReportSpec("cobranza_vencida", _collections_query(spark, tables_dir), f"{root}/cobranza_vencida"),
+        plan.ReportSpec("cobranza_vencida", collections, f"{root}/cobranza_vencida"),
         plan.ReportSpec(
-            "cobranza_vencida_trimestre",
-            _collections_query(spark, tables_dir),
-            f"{root}/cobranza_vencida_trimestre",
-            {"current_quarter": True},
-            transform=None,
+            "cobranza_vencida_trimestre", collections, f"{root}/cobranza_vencida_trimestre", {"current_quarter": True}
         ),
     ]
+    return specs, base
 
 
 def report_batch_manifest(
@@ -194,5 +201,12 @@ def report_batch_manifest(
 ) -> DataFrame:
     """Run several reports; one failing or empty never stops the others. Returns the manifest."""
     root = _default_location(spark, "report_batch_manifest", tables_dir)
-    manifest, _ = plan.run_batch(spark, specs or default_batch(spark, tables_dir, root), resolve_as_of(as_of))
+    shared = None
+    if specs is None:
+        specs, shared = default_batch(spark, tables_dir, root)
+    try:
+        manifest, _ = plan.run_batch(spark, specs, resolve_as_of(as_of))
+    finally:
+        if shared is not None:
+            shared.release()
     return manifest

@@ -147,6 +147,28 @@ def run_batch(
     return manifest, all(o.status == STATUS_OK for o in outcomes)
 
 
+class SharedInput:
+    """A result built once per report date and kept materialised for several reports.
+
+    Reports of one batch that filter the same base read it from the
+    checkpoint (or persisted copy) instead of recomputing it.
+    """
+
+    def __init__(self, build: Callable[[dt.date], DataFrame]):
+        self._build = build
+        self._kept: dict[dt.date, DataFrame] = {}
+
+    def __call__(self, as_of: dt.date) -> DataFrame:
+        if as_of not in self._kept:
+            self._kept[as_of] = durable(self._build(as_of))
+        return self._kept[as_of]
+
+    def release(self) -> None:
+        for df in self._kept.values():
+            df.unpersist()
+        self._kept.clear()
+
+
 def manifest_of(spark: SparkSession, outcome: ReportOutcome) -> DataFrame:
     return spark.createDataFrame([(outcome.report, outcome.status, outcome.rows, outcome.path)], MANIFEST_SCHEMA)
 
@@ -192,10 +214,26 @@ def overdue_collections(
     Filters apply to the contract date before anything else, so the empty
     check sees the filtered rows.
     """
+    base = overdue_collections_base(venta, tabla_pagos, cliente, seguimiento, as_of)
+    return filter_collections(base, flags, as_of)
+
+
+def filter_collections(base: DataFrame, flags: Mapping[str, bool] | None, as_of: dt.date) -> DataFrame:
+    """The worklist rows of ``base`` whose contract date passes the enabled filters."""
+    return dynamic_filters(base, flags, "fecha_contrato", as_of).select(*COLLECTIONS_COLUMNS)
+
+
+def overdue_collections_base(
+    venta: DataFrame,
+    tabla_pagos: DataFrame,
+    cliente: DataFrame,
+    seguimiento: DataFrame,
+    as_of: dt.date,
+) -> DataFrame:
+    """The unfiltered worklist with each sale's contract date, shared by filtered reports."""
     sales = reportable(venta).select(
         *SALE_KEY, "id_cliente", valid_date("fecha_cierre_venta").alias("fecha_contrato")
     )
-    sales = dynamic_filters(sales, flags, "fecha_contrato", as_of)
     late = schedule_summary(tabla_pagos, as_of).where(F.col("primera_fecha_vencido").isNotNull())
     contacts = cliente.select("origen", "id_cliente", F.col("id_cliente").alias("cliente_id"), "telefono_celular")
     out = (
@@ -211,4 +249,5 @@ def overdue_collections(
         "acumulado_vencido",
         total_required(F.col("acumulado_vencido"), F.col("saldo_siguiente")).alias("total_requerido"),
         "fecha_promesa",
+        "fecha_contrato",
     )
