@@ -18,7 +18,7 @@ from cartera.functions.dates import (
 )
 from cartera.functions.text import client_name
 from cartera.operators import filters
-from cartera.operators.joins import lookup_join
+from cartera.operators.joins import broadcast_small, lookup_join
 from cartera.plans.statement import (
     STAGED_DEVELOPMENTS,
     account_with_prefix,
@@ -55,8 +55,9 @@ def sale_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
         "telefono_celular",
         "correo_electronico",
     )
-    out = lookup_join(sales, advisors, ["origen", "id_usuario"])
-    out = lookup_join(out, clients, ["origen", "id_cliente"])
+    lookups = broadcast_small({"advisors": advisors, "clients": clients})
+    out = sales.join(lookups["advisors"], ["origen", "id_usuario"], "left")
+    out = out.join(lookups["clients"], ["origen", "id_cliente"], "left")
     return out.select(
         *SALE_KEY,
         "asesor_nombre",
@@ -74,8 +75,9 @@ def _sale_units(t: Tables) -> DataFrame:
         "origen", "id_unidad", "privada", "numero_etapa", "numero_unidad", "modelo", "referencia_banco", "id_desarrollo"
     )
     developments = t.desarrollo.select("origen", "id_desarrollo", "nombre_desarrollo")
-    out = lookup_join(sales, units, ["origen", "id_unidad"])
-    return lookup_join(out, developments, ["origen", "id_desarrollo"])
+    lookups = broadcast_small({"units": units, "developments": developments})
+    out = sales.join(lookups["units"], ["origen", "id_unidad"], "left")
+    return out.join(lookups["developments"], ["origen", "id_desarrollo"], "left")
 
 
 def sale_unit_development(spark: SparkSession, tables_dir: str) -> DataFrame:
