@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, tables_dir)`` plus optional parameters with
 defaults, reads only the tables it needs (with declared schemas), and returns
-a lazy DataFrame. ``as_of`` defaults to today, like the original daily report.
+a lazy DataFrame. ``as_of`` defaults to today, as for a daily report run.
 
 Some jobs have a reference query beside them, ``<job>.sql``: the same result
 written independently in DuckDB SQL over views named like the tables, with

@@ -29,7 +29,7 @@ def sale_coowners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sale_coowners_by_client_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original report's co-owner join: by client id in three of the tenants."""
+    """The legacy co-owner join: by client id in three of the tenants."""
     t = Tables(spark, tables_dir)
     sales = filters.reportable(t.venta).select(
         *SALE_KEY, "id_cliente", coowner_lookup_id(LEGACY_CLIENT_KEY_TENANTS).alias("coowner_key")

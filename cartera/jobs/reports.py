@@ -27,8 +27,8 @@ from cartera.sources.sinks import (
 )
 from cartera.sources.tables import Tables
 
-# Filters the original monthly statement report enables: sales closed in the
-# current month of the current year.
+# Filters the monthly statement report enables: sales closed in the current
+# month of the current year.
 STATEMENT_REPORT_FLAGS: Mapping[str, bool] = {"current_month": True, "current_year": True}
 # Filters enabled by default when counting a report's rows.
 COUNT_FLAGS: Mapping[str, bool] = {"current_quarter": True}
@@ -139,7 +139,7 @@ def statement_report_job(
 ) -> DataFrame:
     """The statement report run; returns its one-row manifest (report, status, rows, path).
 
-    Flags default to the original report's current month and year.
+    Flags default to the monthly report's current month and year.
     """
     spec = plan.ReportSpec(
         name="estado_de_cuenta",

@@ -24,7 +24,7 @@ def account_statement(
 def account_statement_legacy(
     spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
-    """The statement exactly as the original report returned it (35 columns)."""
+    """The statement in its legacy 35-column layout, for consumers that still expect it."""
     return statement.account_statement(Tables(spark, tables_dir), resolve_as_of(as_of), legacy=True)
 
 
