@@ -175,6 +175,26 @@ def manifest_of(spark: SparkSession, outcome: ReportOutcome) -> DataFrame:
 
 # ----------------------------------------------------------------- hooks
 
+
+def pandas_transform(fn: Callable, schema: StructType | str | None = None) -> Transform:
+    """A report hook written for pandas, applied batch by batch on the executors.
+
+    ``fn`` takes and returns a ``pandas.DataFrame`` and must treat rows
+    independently (each Arrow batch of a partition is passed separately).
+    ``schema`` is the output schema; by default the input's. The rows never
+    pass through the driver.
+    """
+
+    def apply(df: DataFrame) -> DataFrame:
+        def batches(frames):
+            for frame in frames:
+                yield fn(frame)
+
+        return df.mapInPandas(batches, schema or df.schema)
+
+    return apply
+
+
 AGING_BUCKETS = ((30, "1-30"), (60, "31-60"), (90, "61-90"))
 
 

@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from cartera.jobs import reports as report_jobs
 from cartera.jobs import schedule as schedule_jobs
@@ -118,3 +119,19 @@ def test_overdue_collections_report_writes_filtered_rows(spark, small_dir, out):
         spark, small_dir, as_of=dt.date(2030, 1, 1), flags={"current_year": True}, output=f"{out}/e"
     )
     assert none.count() == 0 and not os.path.exists(f"{out}/e")
+
+
+def test_pandas_hook_runs_per_batch(spark, small_dir):
+    arrears = schedule_jobs.sale_arrears(spark, small_dir, as_of=AS_OF)
+
+    def flag_late(frame):
+        frame = frame.copy()
+        frame["en_atraso"] = frame["dias_atrasado"].notna()
+        return frame
+
+    schema = StructType([*arrears.schema.fields, StructField("en_atraso", BooleanType())])
+    hooked, hook = plan.guarded_transform(arrears, plan.pandas_transform(flag_late, schema))
+    assert hook == plan.HOOK_APPLIED
+    got = {(r["origen"], r["id_venta"]): r["en_atraso"] for r in hooked.collect()}
+    want = {(r["origen"], r["id_venta"]): r["dias_atrasado"] is not None for r in arrears.collect()}
+    assert got == want
