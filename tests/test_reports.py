@@ -135,3 +135,43 @@ def test_pandas_hook_runs_per_batch(spark, small_dir):
     got = {(r["origen"], r["id_venta"]): r["en_atraso"] for r in hooked.collect()}
     want = {(r["origen"], r["id_venta"]): r["dias_atrasado"] is not None for r in arrears.collect()}
     assert got == want
+
+
+def test_snapshot_slice_round_trips(spark, small_dir, out):
+    day = dt.date(2024, 3, 15)
+    loc = f"{out}/arrears"
+    report_jobs.sale_arrears_snapshot(spark, small_dir, as_of=day, location=loc).count()
+    snap = report_jobs.sale_arrears_snapshot(spark, small_dir, as_of=day, location=loc)
+    stored = snap.where(F.col("as_of") == day).drop("as_of")
+    assert _bag(stored) == _bag(schedule_jobs.sale_arrears(spark, small_dir, as_of=day))
+
+
+def test_daily_statement_snapshot_round_trips(spark, small_dir, out):
+    from cartera.jobs import statement as statement_jobs
+
+    loc = f"{out}/statement"
+    report_jobs.daily_statement_snapshot(spark, small_dir, as_of=AS_OF, location=loc).count()
+    snap = report_jobs.daily_statement_snapshot(spark, small_dir, as_of=AS_OF, location=loc)
+    assert snap.columns[0] == "as_of"
+    assert _bag(snap.drop("as_of")) == _bag(statement_jobs.account_statement(spark, small_dir, as_of=AS_OF))
+
+
+def test_statement_report_job_writes_filtered_statement(spark, small_dir, out):
+    from cartera.jobs import statement as statement_jobs
+    from cartera.operators.filters import dynamic_filters
+
+    day = dt.date(2026, 11, 20)
+    path = f"{out}/report"
+    manifest = report_jobs.statement_report_job(spark, small_dir, as_of=day, output=path).first()
+    expected = dynamic_filters(
+        statement_jobs.account_statement(spark, small_dir, as_of=day),
+        report_jobs.STATEMENT_REPORT_FLAGS,
+        "Fecha_Contrato",
+        day,
+    )
+    assert (manifest["status"], manifest["rows"], manifest["path"]) == ("ok", expected.count(), path)
+    assert _bag(spark.read.parquet(path)) == _bag(expected)
+    # A month with no closed sale writes nothing and keeps the previous output.
+    empty = report_jobs.statement_report_job(spark, small_dir, as_of=AS_OF, output=path).first()
+    assert (empty["status"], empty["rows"], empty["path"]) == ("empty", 0, None)
+    assert spark.read.parquet(path).count() == manifest["rows"]
