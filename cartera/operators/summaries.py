@@ -59,10 +59,12 @@ def schedule_summary(schedule: DataFrame, as_of: dt.date) -> DataFrame:
     zero = F.lit(0).cast("decimal(18,2)")
     return schedule.groupBy(*SALE_KEY).agg(
         F.min(F.when(overdue, due)).alias("primera_fecha_vencido"),
-        F.sum(F.when(overdue, F.col("saldo_pago_total")).otherwise(zero))
+        # Only overdue rows enter the sums (fewer wide-decimal additions); a
+        # sale that has schedule rows but nothing overdue gets 0.
+        F.coalesce(F.sum(F.when(overdue, F.col("saldo_pago_total"))), zero)
         .cast(SUM_TYPE)
         .alias("acumulado_vencido"),
-        F.sum(F.when(overdue, F.coalesce(F.col("pago_total"), zero)).otherwise(zero))
+        F.coalesce(F.sum(F.when(overdue, F.col("pago_total"))), zero)
         .cast(SUM_TYPE)
         .alias("pago_vencido_total"),
         F.min(F.when(upcoming, due)).alias("fecha_proximo_pago"),

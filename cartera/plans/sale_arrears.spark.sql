@@ -17,8 +17,8 @@ per_sale AS (
     origen,
     id_venta,
     min(CASE WHEN overdue THEN to_date(fecha_pago) END) AS primera_fecha_vencido,
-    CAST(sum(CASE WHEN overdue THEN saldo_pago_total ELSE 0 END) AS DECIMAL(28, 2)) AS acumulado_vencido,
-    CAST(sum(CASE WHEN overdue THEN coalesce(pago_total, 0) ELSE 0 END) AS DECIMAL(28, 2)) AS pago_vencido_total,
+    CAST(coalesce(sum(CASE WHEN overdue THEN saldo_pago_total END), 0) AS DECIMAL(28, 2)) AS acumulado_vencido,
+    CAST(coalesce(sum(CASE WHEN overdue THEN pago_total END), 0) AS DECIMAL(28, 2)) AS pago_vencido_total,
     min(CASE WHEN upcoming THEN to_date(fecha_pago) END) AS fecha_proximo_pago,
     min(CASE WHEN upcoming THEN numero_pago END) AS numero_pago,
     min_by(
