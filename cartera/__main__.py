@@ -17,6 +17,7 @@ from cartera.session import build_session, output_root
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the batch and return the exit status."""
     parser = argparse.ArgumentParser(prog="cartera", description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
     parser.add_argument("--as-of", default=None, help="report date, YYYY-MM-DD (default: today)")

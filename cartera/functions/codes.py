@@ -78,4 +78,5 @@ def code_name(code: Column | str, names: Mapping[int, str]) -> Column:
 
 
 def status_name(code: Column | str) -> Column:
+    """Name of a sale status code, NULL for codes without a name."""
     return code_name(code, SALE_STATUS_NAMES)

@@ -17,6 +17,7 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def as_column(c: Column | str) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -22,6 +22,7 @@ def reference_sql(name: str) -> str | None:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have a reference query."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()

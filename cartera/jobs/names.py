@@ -14,10 +14,12 @@ from cartera.sources.tables import Tables
 
 
 def coowner_full_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One full name per co-owner row, blank parts dropped; repeats kept."""
     return summaries.coowner_names(Tables(spark, tables_dir).copropietario)
 
 
 def coowner_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale present in the co-owner table, its names joined by ', ' in binary order."""
     return summaries.coowner_list(Tables(spark, tables_dir).copropietario)
 
 
@@ -46,6 +48,7 @@ def multi_coowner_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def advisor_name_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each advisor's name cleaned the way the roster keys it."""
     u = Tables(spark, tables_dir).usuario
     return u.select(
         "origen", "id_usuario", advisor_name("nombre", "apellido_paterno", "apellido_materno").alias("asesor")
@@ -61,6 +64,7 @@ def advisor_roster_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_name_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's cleaned name: title-cased parts, accents folded."""
     c = Tables(spark, tables_dir).cliente
     return c.select("origen", "id_cliente", client_name("nombre", "apellido_p", "apellido_m").alias("cliente"))
 

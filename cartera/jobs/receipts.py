@@ -15,18 +15,22 @@ from cartera.sources.tables import Tables
 
 
 def approved_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts with an approval date filled (a zero date counts), with the paid date parsed."""
     return filters.approved_receipts(Tables(spark, tables_dir).ingreso)
 
 
 def latest_approved_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale, date and amount of the approved receipt entered last (highest id)."""
     return summaries.latest_approved_receipt(Tables(spark, tables_dir).ingreso)
 
 
 def max_approved_receipt_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale, the highest id among its approved receipts."""
     return summaries.max_approved_receipt_id(Tables(spark, tables_dir).ingreso)
 
 
 def last_receipt_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale, the latest valid payment date of any receipt, approved or not."""
     return summaries.last_receipt_date(Tables(spark, tables_dir).ingreso)
 
 
@@ -46,10 +50,12 @@ def collected_this_month(spark: SparkSession, tables_dir: str, as_of: dt.date |
 
 
 def latest_promise_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale, the latest valid promised payment date of its follow-ups."""
     return summaries.latest_promise_date(Tables(spark, tables_dir).seguimiento)
 
 
 def legal_status_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status-log entries that record a legal approval, with their date."""
     return filters.legal_status_moves(Tables(spark, tables_dir).bitacora_venta)
 
 

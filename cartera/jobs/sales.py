@@ -35,6 +35,7 @@ PLACEHOLDER_DEVELOPMENTS = ("PENDIENTE ASIGNAR",)
 
 
 def reportable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales in statuses 7 and 8 with status name, contract date and money columns."""
     return filters.reportable_sales(Tables(spark, tables_dir).venta)
 
 
@@ -134,6 +135,7 @@ def sale_money_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def down_payment_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reportable sale, the down payment capped at the total collected."""
     v = filters.reportable(Tables(spark, tables_dir).venta)
     return v.select(
         *SALE_KEY,
@@ -147,14 +149,17 @@ def _dated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_closed_same_month(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Reportable sales whose contract date has the as_of month number, any year."""
     return _dated_sales(spark, tables_dir).where(same_month_number("fecha_contrato", resolve_as_of(as_of)))
 
 
 def sales_closed_same_year(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Reportable sales whose contract date falls in the as_of year."""
     return _dated_sales(spark, tables_dir).where(same_year("fecha_contrato", resolve_as_of(as_of)))
 
 
 def sales_closed_same_quarter(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Reportable sales in the as_of quarter number, any year; undated ones count as fourth quarter."""
     return _dated_sales(spark, tables_dir).where(same_quarter_number("fecha_contrato", resolve_as_of(as_of)))
 
 

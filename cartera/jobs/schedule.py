@@ -37,26 +37,32 @@ def sale_arrears(spark: SparkSession, tables_dir: str, as_of: dt.date | str | No
 
 
 def days_past_due(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per reportable sale, the first overdue due date and the days since it."""
     return _figure(spark, tables_dir, as_of, "primera_fecha_vencido", "dias_atrasado")
 
 
 def overdue_balance(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per reportable sale, the sum of unpaid balances already due."""
     return _figure(spark, tables_dir, as_of, "acumulado_vencido")
 
 
 def overdue_scheduled_amount(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per reportable sale, the full scheduled amounts of the overdue installments."""
     return _figure(spark, tables_dir, as_of, "pago_vencido_total")
 
 
 def next_due_date(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per reportable sale, the earliest due date still unpaid and not yet late."""
     return _figure(spark, tables_dir, as_of, "fecha_proximo_pago")
 
 
 def next_installment_number(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per reportable sale, the lowest installment number still unpaid and not yet late."""
     return _figure(spark, tables_dir, as_of, "numero_pago")
 
 
 def total_required(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per reportable sale, arrears plus the balance of the next upcoming installment."""
     return _figure(spark, tables_dir, as_of, "total_requerido")
 
 
@@ -71,21 +77,25 @@ def monthly_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_installment_balance(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per sale with a schedule, the balance of the next upcoming installment, else 0."""
     return summaries.next_installment_balance(Tables(spark, tables_dir).tabla_pagos, resolve_as_of(as_of))
 
 
 def earliest_upcoming_installment(
     spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
+    """Per sale, the whole next upcoming installment row."""
     return summaries.earliest_upcoming_installment(Tables(spark, tables_dir).tabla_pagos, resolve_as_of(as_of))
 
 
 def paid_toward_overdue(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per reportable sale, the part already paid of the installments that are overdue."""
     t = Tables(spark, tables_dir)
     return arrears.paid_toward_overdue(t.venta, t.tabla_pagos, resolve_as_of(as_of))
 
 
 def settled_but_overdue(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Audit: finished-and-settled sales whose arrears are not zero."""
     t = Tables(spark, tables_dir)
     return arrears.settled_but_overdue(t.venta, t.tabla_pagos, resolve_as_of(as_of))
 

@@ -61,6 +61,7 @@ def approved(receipts: DataFrame) -> DataFrame:
 
 
 def approved_receipts(receipts: DataFrame) -> DataFrame:
+    """Approved receipts with the paid date parsed."""
     return approved(receipts).select(
         "origen",
         "id_ingreso",
@@ -71,6 +72,7 @@ def approved_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def is_monthly(type_code: Column | str = "id_tipo_pago") -> Column:
+    """True for monthly-installment payment types."""
     c = F.col(type_code) if isinstance(type_code, str) else type_code
     return c.isin(*MONTHLY_PAYMENT_TYPES)
 
@@ -164,4 +166,5 @@ def lookup_equalities(df: DataFrame, **equals: object) -> DataFrame:
 
 
 def settled(sales: DataFrame) -> DataFrame:
+    """Sales in the finished-and-settled status."""
     return sales.where(F.col("status_venta") == SETTLED_STATUS)

@@ -143,6 +143,7 @@ def latest_approved_receipt(receipts: DataFrame) -> DataFrame:
 
 
 def max_approved_receipt_id(receipts: DataFrame) -> DataFrame:
+    """Per sale, the highest approved receipt id."""
     return approved(receipts).groupBy(*SALE_KEY).agg(F.max("id_ingreso").alias("max_id_ingreso"))
 
 

@@ -57,6 +57,7 @@ class ReportSpec:
 
 @dataclass(frozen=True)
 class ReportOutcome:
+    """What one report run did: status, rows written, output path and hook outcome."""
     report: str
     status: str
     rows: int | None
@@ -170,6 +171,7 @@ class SharedInput:
 
 
 def manifest_of(spark: SparkSession, outcome: ReportOutcome) -> DataFrame:
+    """A one-row manifest DataFrame for one report outcome."""
     return spark.createDataFrame([(outcome.report, outcome.status, outcome.rows, outcome.path)], MANIFEST_SCHEMA)
 
 

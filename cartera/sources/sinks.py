@@ -48,6 +48,7 @@ SNAPSHOT_COLUMN = "as_of"
 
 
 def snapshot_schema(schema: StructType) -> StructType:
+    """A result's schema with the snapshot date column in front."""
     return StructType([StructField(SNAPSHOT_COLUMN, DateType(), True), *schema.fields])
 
 

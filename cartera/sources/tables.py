@@ -20,6 +20,7 @@ from cartera.sources.schemas import SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of a table's dataset in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -60,6 +60,7 @@ def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The stored per-sale table, or None before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
