@@ -89,14 +89,23 @@ def monthly_installments(schedule: DataFrame) -> DataFrame:
     )
 
 
+def _start_of(as_of: dt.date) -> Column:
+    """Midnight starting ``as_of``, as a timestamp without time zone.
+
+    ``date(ts) < as_of`` is ``ts < start``: written on the raw column the test
+    can skip Parquet row groups and costs no date conversion per row.
+    """
+    return F.lit(as_of).cast("timestamp_ntz")
+
+
 def overdue_flag(as_of: dt.date) -> Column:
     """Unpaid (non-zero balance, credits included) and due before ``as_of``."""
-    return (F.col("saldo_pago_total") != 0) & (date_of("fecha_pago") < F.lit(as_of))
+    return (F.col("saldo_pago_total") != 0) & (F.col("fecha_pago") < _start_of(as_of))
 
 
 def upcoming_flag(as_of: dt.date) -> Column:
     """Unpaid and due on or after ``as_of``: an installment due today is not late."""
-    return (F.col("saldo_pago_total") != 0) & (date_of("fecha_pago") >= F.lit(as_of))
+    return (F.col("saldo_pago_total") != 0) & (F.col("fecha_pago") >= _start_of(as_of))
 
 
 def installment_classify(schedule: DataFrame, as_of: dt.date) -> DataFrame:
