@@ -42,9 +42,19 @@ def small_sides(frames: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_R
     return {name for name, ok in zip(names, fits) if ok}
 
 
-def broadcast_small(frames: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
-    """The same frames, those proven small marked for broadcast (one size-check job)."""
-    small = small_sides(frames, max_rows)
+def broadcast_small(
+    frames: Mapping[str, DataFrame],
+    max_rows: int = BROADCAST_MAX_ROWS,
+    bounds: Mapping[str, DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """The same frames, those proven small marked for broadcast.
+
+    ``bounds`` may give, per frame, a source whose row count bounds the
+    frame's (a projection, a ``distinct`` or a left join on a unique key of a
+    table has at most its rows); counting the plain source is cheaper.
+    """
+    checked = {name: (bounds or {}).get(name, df) for name, df in frames.items()}
+    small = small_sides(checked, max_rows)
     return {name: F.broadcast(df) if name in small else df for name, df in frames.items()}
 
 
