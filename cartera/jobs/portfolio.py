@@ -21,3 +21,9 @@ def advisor_portfolio(spark: SparkSession, tables_dir: str, as_of: dt.date | str
     """Sales, sales in arrears, balances and arrears per advisor."""
     t = Tables(spark, tables_dir)
     return portfolio.advisor_portfolio(t.venta, t.tabla_pagos, resolve_as_of(as_of))
+
+
+def monthly_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved receipts (count and net amount) per tenant, development and payment month."""
+    t = Tables(spark, tables_dir)
+    return portfolio.monthly_collections(t.ingreso, t.venta, t.unidades, t.desarrollo)

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartera.operators.filters import reportable
+from cartera.functions.dates import valid_date
+from cartera.operators.filters import approved, reportable
 from cartera.plans.arrears import sale_schedule_figures
 from cartera.plans.reports import aging_buckets
 from cartera.sources.schemas import SALE_KEY
@@ -57,3 +58,36 @@ def advisor_portfolio(venta: DataFrame, tabla_pagos: DataFrame, as_of: dt.date)
     return sales.groupBy("origen", "id_usuario").agg(
         *_totals(), F.count(F.col("dias_atrasado")).alias("ventas_en_atraso")
     )
+
+
+def monthly_collections(
+    ingreso: DataFrame, venta: DataFrame, unidades: DataFrame, desarrollo: DataFrame
+) -> DataFrame:
+    """Approved receipts per tenant, development and payment month.
+
+    ``mes`` is the first day of the receipt's payment month (NULL for receipts
+    without a valid date); reversals (negative amounts) are netted in, receipts
+    of sales missing from the sales table count under a NULL development. The
+    receipts are first reduced per sale and month (map-side combined), so only
+    those partial sums meet the sales, units and developments.
+    """
+    per_sale = (
+        approved(ingreso)
+        .select(*SALE_KEY, F.trunc(valid_date("fecha_ingreso"), "month").alias("mes"), "monto_ingresado")
+        .groupBy(*SALE_KEY, "mes")
+        .agg(F.count(F.lit(1)).alias("ingresos"), F.sum("monto_ingresado").alias("monto"))
+    )
+    sale_development = (
+        venta.select(*SALE_KEY, "id_unidad")
+        .join(unidades.select("origen", "id_unidad", "id_desarrollo"), ["origen", "id_unidad"], "left")
+        .join(desarrollo.select("origen", "id_desarrollo", "nombre_desarrollo"), ["origen", "id_desarrollo"], "left")
+        .select(*SALE_KEY, "nombre_desarrollo")
+    )
+    return (
+        per_sale.join(sale_development, list(SALE_KEY), "left")
+        .groupBy("origen", "nombre_desarrollo", "mes")
+        .agg(
+            F.sum("ingresos").alias("ingresos"),
+            F.sum("monto").cast("decimal(28,2)").alias("monto_ingresado"),
+        )
+    )
