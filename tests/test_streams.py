@@ -67,3 +67,27 @@ def test_approvals_stream_equals_batch(spark, small_dir, area):
                                         checkpoint=f"{area}/ck", max_files_per_trigger=1, buckets=4)
     assert _bag(got) == _bag(legal_approval_date(log))
     assert set(got.columns) == {"origen", "id_venta", "fecha_firma_contrato"}
+
+
+def test_continuous_stream_keeps_table_current(spark, small_dir, area):
+    from cartera.streaming.receipts import combine_latest_receipts, reduce_receipts, LATEST_RECEIPT_COLUMNS
+    from cartera.streaming.upserts import current_table, run_upsert_stream, stream_source
+    from cartera.sources.schemas import SCHEMAS
+
+    receipts = read_table(spark, small_dir, "ingreso")
+    inbox = f"{area}/inbox"
+    os.makedirs(inbox)
+    files = _split(spark, receipts, area, 3, seed=11)
+    shutil.copy(files[0], f"{inbox}/000.parquet")
+    source = stream_source(spark, inbox, SCHEMAS["ingreso"], max_files_per_trigger=1)
+    query = run_upsert_stream(source, reduce_receipts, combine_latest_receipts, f"{area}/t", f"{area}/ck",
+                              buckets=4, available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        for i, f in enumerate(files[1:], start=1):
+            shutil.copy(f, f"{inbox}/{i:03d}.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = current_table(spark, f"{area}/t", LATEST_RECEIPT_COLUMNS)
+    assert _bag(got) == _bag(latest_approved_receipt(receipts))
