@@ -59,8 +59,19 @@ def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*SALE_KEY), F.lit(buckets)).cast("int"))
 
 
+def _local_path(path: str) -> str | None:
+    """The file-system path of a local location, None for remote storage."""
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            return path[len(scheme):]
+    return None if "://" in path else path
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The stored per-sale table, or None before its first write."""
+    local = _local_path(path)
+    if local is not None and not os.path.isdir(local):
+        return None
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
