@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
@@ -19,12 +20,31 @@ SESSION_SETTINGS = {
 }
 
 
+def _local_cores(master: str) -> int | None:
+    """Cores of a ``local[n]`` / ``local[*]`` master, None for a cluster master."""
+    if not master.startswith("local"):
+        return None
+    inside = master[master.find("[") + 1 : master.find("]")] if "[" in master else "1"
+    if inside.startswith("*"):
+        return os.cpu_count() or 1
+    return int(inside.split(",")[0])
+
+
 def build_session(master: str | None = None, app_name: str = "cartera", **conf: str) -> SparkSession:
-    """Create or get a session with the settings the jobs expect."""
+    """Create or get a session with the settings the jobs expect.
+
+    On a local master, ``spark.sql.shuffle.partitions`` defaults to twice the
+    cores (Spark's 200 would make hundreds of tiny tasks); on a cluster it is
+    left to the cluster's configuration.
+    """
     builder = SparkSession.builder.appName(app_name)
+    settings = {**SESSION_SETTINGS, **conf}
     if master:
         builder = builder.master(master)
-    for k, v in {**SESSION_SETTINGS, **conf}.items():
+        cores = _local_cores(master)
+        if cores and "spark.sql.shuffle.partitions" not in settings:
+            settings["spark.sql.shuffle.partitions"] = str(2 * cores)
+    for k, v in settings.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
