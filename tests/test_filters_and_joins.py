@@ -83,3 +83,10 @@ def test_coowner_join_by_client_key(spark):
     by_client = sales.withColumn("k", coowner_lookup_id(("cumbre",))).join(lists, ["origen", "k"], "left")
     assert {r["origen"]: r["copropietarios"] for r in by_sale.collect()} == {"cumbre": "a", "bahia": "c"}
     assert {r["origen"]: r["copropietarios"] for r in by_client.collect()} == {"cumbre": "b", "bahia": "c"}
+
+
+def test_spanish_filter_names(spark):
+    df = _dates(spark)
+    assert _kept(dynamic_filters(df, {"mes_actual": True}, "d", AS_OF)) == [1]
+    assert _kept(dynamic_filters(df, {"mes_actual": True, "año_actual": True}, "d", AS_OF)) == []
+    assert _kept(dynamic_filters(df, {"trimestre_actual": True}, "d", AS_OF)) == [1, 2]
