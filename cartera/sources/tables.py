@@ -81,6 +81,43 @@ def tenant_labels(df: DataFrame, max_tenants: int = MAX_TENANTS) -> list[str]:
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    label: str,
+    options: Mapping[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read one tenant table from its database with the declared column types.
+
+    ``customSchema`` makes the source return the declared types, so text
+    dates (which may hold the zero date) arrive as text and money as
+    DECIMAL(18,2). With a partition column the read is split into
+    ``num_partitions`` parallel range queries. The rows are tagged with the
+    tenant ``label``.
+    """
+    declared = [f for f in SCHEMAS[name].fields if f.name != "origen"]
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", name)
+        .option("customSchema", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in declared))
+        .options(**dict(options or {}))
+    )
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions))
+        )
+    return tenant_tag(reader.load().select(*[f.name for f in declared]), label).select(*SCHEMAS[name].fieldNames())
+
+
 @dataclass(frozen=True)
 class JdbcTenant:
     """A tenant database reached over JDBC; the query text runs inside it."""
