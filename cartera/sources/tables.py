@@ -81,6 +81,11 @@ def tenant_labels(df: DataFrame, max_tenants: int = MAX_TENANTS) -> list[str]:
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
+def jdbc_custom_schema(name: str) -> str:
+    """Declared column types of a tenant table (without ``origen``) as a JDBC ``customSchema``."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name].fields if f.name != "origen")
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -105,7 +110,7 @@ def read_jdbc_table(
         spark.read.format("jdbc")
         .option("url", url)
         .option("dbtable", name)
-        .option("customSchema", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in declared))
+        .option("customSchema", jdbc_custom_schema(name))
         .options(**dict(options or {}))
     )
     if partition_column is not None:
