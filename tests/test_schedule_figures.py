@@ -114,3 +114,23 @@ def test_ids_collide_across_tenants(spark):
     rows = {r["origen"]: r for r in sale_schedule_figures(sales, schedule, AS_OF).collect()}
     assert rows["bahia"]["acumulado_vencido"] == D(10)
     assert rows["cumbre"]["acumulado_vencido"] is None
+
+
+def test_due_boundary_at_as_of_midnight(spark):
+    """One microsecond before the as_of day is overdue; its first instant is upcoming."""
+    from cartera.plans.arrears import sale_schedule_figures as figures
+
+    sales = table(spark, "venta", [sale(1)])
+    schedule = table(
+        spark,
+        "tabla_pagos",
+        [
+            {"id_venta": 1, "origen": "bahia", "numero_pago": 1, "id_tipo_pago": 2,
+             "fecha_pago": dt.datetime(2024, 3, 14, 23, 59, 59, 999999), "pago_total": D(10), "saldo_pago_total": D(10)},
+            {"id_venta": 1, "origen": "bahia", "numero_pago": 2, "id_tipo_pago": 2,
+             "fecha_pago": dt.datetime(2024, 3, 15, 0, 0, 0), "pago_total": D(20), "saldo_pago_total": D(20)},
+        ],
+    )
+    r = figures(sales, schedule, AS_OF).collect()[0]
+    assert (r["primera_fecha_vencido"], r["dias_atrasado"], r["acumulado_vencido"]) == (day("2024-03-14"), 1, D(10))
+    assert (r["fecha_proximo_pago"], r["numero_pago"], r["total_requerido"]) == (day("2024-03-15"), 2, D(30))
