@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartera.llm.texts import settled
+from cartera.llm.texts import settled, stored
 
 #: Words of a window that must not occur again, and of an anchor within it.
 WINDOW_WORDS, ANCHOR_WORDS = 20, 5
@@ -65,9 +65,9 @@ def _anchors_of(batches):
             word = _word_hashes(text.as_py())
             if len(word) >= WINDOW_WORDS:
                 least, at = anchors(word)
-                first = np.flatnonzero(np.diff(at, prepend=-1))
-                place.append(np.full(len(first), doc, np.int64))
-                found.append(least[first].view(np.int64))
+                own, places = np.unique(least[np.flatnonzero(np.diff(at, prepend=-1))].view(np.int64), return_counts=True)
+                found.append(np.repeat(own, np.minimum(places, 2)))  # two places are enough to share it
+                place.append(np.full(len(found[-1]), doc, np.int64))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(place))], ["anchor", "place"])
 
@@ -122,7 +122,8 @@ def _placed(docs: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Repeated windows of each document: (place, spans), a span being ``start << 32 | windows in a row``."""
     found = texts.mapInArrow(_anchors_of, "anchor long, place long")
-    often = found.groupBy(F.col("anchor").alias("a")).count().where("count > 1")
+    # As a table of its own, so that Spark can split the tasks of an anchor that very many documents have.
+    often = stored(found.groupBy(F.col("anchor").alias("a")).count().where("count > 1").select("a"), "shared-anchors")
     shared = found.join(often, F.col("anchor") == F.col("a")).groupBy(F.col("place").alias("p")).agg(F.collect_set("anchor").alias("shared"))
     # With the same columns as the last join of without_repeats, so that the texts are shuffled once.
     windows = texts.join(shared, F.col("place") == F.col("p"), "left").select("place", "doc_id", "text", "shared").mapInArrow(_windows_of, "window long, place long, at long, known long")
