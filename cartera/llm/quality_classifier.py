@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from cartera.llm.quality_rules import measurements
 from cartera.llm.texts import only_ids, settled
 
-_share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
+#: What the regression weighs, as SQL on the measurements.
 FEATURES = {
-    "length": F.log1p("n_words"),
-    "word_length": F.log1p(_share("word_chars", "n_words")),
-    "symbols": F.log1p(10 * _share("n_symbols", "n_words")),
-    "repeated_words": _share("n_repeat_words", "n_words"),
-    "repeated_lines": _share("n_dup_lines", "n_lines"),
-    "capitals": _share("n_upper", "word_chars"),
+    "length": "log1p(n_words)",
+    "word_length": "log1p(word_chars / greatest(n_words, 1))",
+    "symbols": "log1p(10 * n_symbols / greatest(n_words, 1))",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
+    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "capitals": "n_upper / greatest(word_chars, 1)",
 }
 #: Levels of a place, from broad to narrow; each includes those before it.
 PLACES = ("source", "lang")
@@ -42,13 +42,13 @@ def fit_evidence(measured: DataFrame, labels: DataFrame) -> Column:
     ids count by their majority. Without both kinds of labels there is no evidence: 0.
     """
     voted = labels.groupBy(F.col("doc_id").alias("of")).agg(F.avg("quality").alias("vote")).where("vote <> 0.5")
-    known = measured.join(voted, F.col("doc_id") == F.col("of")).select((F.col("vote") > 0.5).cast("double").alias("label"), *[x.alias(name) for name, x in FEATURES.items()])
+    known = measured.join(voted, F.col("doc_id") == F.col("of")).select((F.col("vote") > 0.5).cast("double").alias("label"), *[F.expr(x).alias(name) for name, x in FEATURES.items()])
     known = settled(known)
     if known.select("label").distinct().count() < 2:
         return F.lit(0.0)
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
     model = LogisticRegression(maxIter=50, regParam=1e-4).fit(rows)
-    return sum((float(c) * x for c, x in zip(model.coefficients, FEATURES.values())), F.lit(float(model.intercept)))
+    return sum((float(c) * F.expr(x) for c, x in zip(model.coefficients, FEATURES.values())), F.lit(float(model.intercept)))
 
 
 def place_posteriors(scored: DataFrame, places=PLACES) -> DataFrame:

@@ -19,15 +19,15 @@ from cartera.llm.texts import once, whole_text, words
 WINDOW = 3
 SYMBOLS = r"[#*$%&|<>]"
 
-#: Rule name -> a test that is true where the document fails. Bit i belongs to the i-th rule.
+#: Rule name -> an SQL test that is true where the document fails. Bit i belongs to the i-th rule.
 RULES = {
-    "few_words": F.col("n_words") < 50,
-    "repeated_words": 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
-    "short_words": F.col("word_chars") < 2 * F.col("n_words"),
-    "long_words": F.col("word_chars") > 15 * F.col("n_words"),
-    "many_symbols": 10 * F.col("n_symbols") > F.col("n_words"),
-    "repeated_lines": 100 * F.col("n_dup_lines") > 50 * F.col("n_lines"),
-    "shouting": 2 * F.col("n_upper") > F.col("word_chars"),
+    "few_words": "n_words < 50",
+    "repeated_words": "100 * n_repeat_words > 50 * n_words",
+    "short_words": "word_chars < 2 * n_words",
+    "long_words": "word_chars > 15 * n_words",
+    "many_symbols": "10 * n_symbols > n_words",
+    "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
+    "shouting": "2 * n_upper > word_chars",
 }
 #: Policies by version; later ones leave earlier ones as they are.
 POLICIES = {
@@ -82,7 +82,7 @@ def rule_ledger(docs: DataFrame, rules=RULES) -> DataFrame:
     Reads ``doc_id`` and ``text``; other columns are ignored. One row per input row, repeated
     ids included. A test that gives null doesn't fail.
     """
-    bits = [F.when(test, F.lit(1 << i)).otherwise(0).cast("long") for i, test in enumerate(rules.values())]
+    bits = [F.when(F.expr(test), F.lit(1 << i)).otherwise(0).cast("long") for i, test in enumerate(rules.values())]
     return measurements(docs).withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
