@@ -12,7 +12,7 @@ import sys
 
 from cartera.functions.dates import resolve_as_of
 from cartera.jobs.reports import default_batch
-from cartera.plans.reports import run_batch
+from cartera.plans.reports import STATUS_OK, run_batch
 from cartera.session import build_session, output_root
 
 
@@ -30,11 +30,14 @@ def main(argv: list[str] | None = None) -> int:
     root = (args.output or f"{output_root(spark)}/daily") + f"/as_of={day.isoformat()}"
     specs, shared = default_batch(spark, args.tables, root)
     try:
-        manifest, all_ok = run_batch(spark, specs, day)
+        manifest, outcomes = run_batch(spark, specs, day)
         manifest.show(truncate=False)
+        for outcome in outcomes:
+            if outcome.reason:
+                print(f"{outcome.report}: {outcome.status}, transform {outcome.hook}: {outcome.reason}")
     finally:
         shared.release()
-    return 0 if all_ok else 1
+    return 0 if all(o.status == STATUS_OK for o in outcomes) else 1
 
 
 if __name__ == "__main__":

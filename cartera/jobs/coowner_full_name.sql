@@ -1,7 +1,4 @@
 -- Reference query (DuckDB SQL) for the job of the same name; current_date stands for as_of.
 SELECT origen, id_venta,
-       CASE
-           WHEN trim(COALESCE(nombre, '') || COALESCE(apellido_p, '') || COALESCE(apellido_m, '')) = '' THEN NULL
-           ELSE concat_ws(' ', NULLIF(trim(nombre), ''), NULLIF(trim(apellido_p), ''), NULLIF(trim(apellido_m), ''))
-         END AS nombre_completo
+       NULLIF(array_to_string(list_filter([trim(nombre), trim(apellido_p), trim(apellido_m)], lambda part: part <> ''), ' '), '') AS nombre_completo
 FROM copropietario

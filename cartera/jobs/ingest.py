@@ -18,7 +18,6 @@ from cartera.sources.tables import (
     sql_file_query as run_sql_file,
     tenant_labels,
     tenant_slices,
-    tenant_union as stack_tenants,
 )
 
 # Query run inside each tenant database by the federated scan: the sales the
@@ -56,10 +55,12 @@ def schedule_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tenant_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reportable sales of every tenant, stacked from per-tenant frames and tagged."""
-    v = Tables(spark, tables_dir).venta
-    frames = tenant_slices(reportable(v), tenant_labels(v))
-    return stack_tenants(frames).select(
+    """Reportable sales of every tenant in one table, tagged by tenant.
+
+    The tables are stacked already, so they are read once; tenants with tables of their own
+    are stacked with :func:`cartera.sources.tables.tenant_union`.
+    """
+    return reportable(Tables(spark, tables_dir).venta).select(
         "origen",
         "id_venta",
         "id_usuario",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cartera.functions.text import advisor_name, client_name
 from cartera.operators import filters, summaries
-from cartera.operators.joins import lookup_join
 from cartera.plans.statement import LEGACY_CLIENT_KEY_TENANTS, coowner_lookup_id
 from cartera.sources.schemas import SALE_KEY
 from cartera.sources.tables import Tables
@@ -58,9 +57,8 @@ def advisor_name_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def advisor_roster_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned advisor names looked up in the shared roster (exact match)."""
     roster = Tables(spark, tables_dir).nombres_vendedores
-    return lookup_join(
-        advisor_name_clean(spark, tables_dir), roster, F.col("asesor") == F.col("vendedor")
-    ).select("origen", "id_usuario", "asesor", "sucursal", "tipo", "equipo")
+    advisors = advisor_name_clean(spark, tables_dir)
+    return advisors.join(roster, F.col("asesor") == F.col("vendedor"), "left").select("origen", "id_usuario", "asesor", "sucursal", "tipo", "equipo")
 
 
 def client_name_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,11 +70,8 @@ def client_name_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def development_name_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tenant developments mapped through the shared map by exact raw name."""
     t = Tables(spark, tables_dir)
-    return lookup_join(
-        t.desarrollo,
-        t.nombre_desarrollo,
-        F.col("nombre_desarrollo") == F.col("id_nombre_desarrollo"),
-    ).select("origen", "id_desarrollo", "nombre_desarrollo", "marca", "desarrollo", "privada")
+    matched = F.col("nombre_desarrollo") == F.col("id_nombre_desarrollo")
+    return t.desarrollo.join(t.nombre_desarrollo, matched, "left").select("origen", "id_desarrollo", "nombre_desarrollo", "marca", "desarrollo", "privada")
 
 
 def statement_deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:

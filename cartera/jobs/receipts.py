@@ -64,3 +64,8 @@ def legal_approval_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     sales = filters.reportable(t.venta).select(*SALE_KEY)
     return sales.join(summaries.legal_approval_date(t.bitacora_venta), list(SALE_KEY), "left")
+
+
+def active_beneficiary_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sale, the beneficiary account of an active entry of the payment-account log."""
+    return summaries.active_beneficiary_account(Tables(spark, tables_dir).stp_bitacora)

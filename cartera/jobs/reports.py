@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,10 +92,10 @@ def transform_fallback(
     tables_dir: str,
     as_of: dt.date | str | None = None,
     transform: plan.Transform | None = plan.aging_buckets,
-    on_error: str = "passthrough",
+    on_error: str = "raise",
 ) -> DataFrame:
     """The guarded hook: the result, transformed or not, with the hook's outcome in ``hook``."""
-    out, hook = plan.guarded_transform(_arrears(spark, tables_dir, resolve_as_of(as_of)), transform, on_error)
+    out, hook, _ = plan.guarded_transform(_arrears(spark, tables_dir, resolve_as_of(as_of)), transform, on_error)
     return out.withColumn("hook", F.lit(hook))
 
 
@@ -114,8 +115,8 @@ def report_row_count(
 
 def _statement_query(spark: SparkSession, tables_dir: str) -> plan.ReportQuery:
     def build(day: dt.date, flags: Mapping[str, bool]) -> DataFrame:
-        result = statement_plan.account_statement(Tables(spark, tables_dir), day)
-        return dynamic_filters(result, flags, "Fecha_Contrato", day)
+        selected = statement_plan.of_selected_sales(Tables(spark, tables_dir), flags, day)
+        return statement_plan.account_statement(selected, day)
 
     return build
 
@@ -210,3 +211,29 @@ def report_batch_manifest(
         if shared is not None:
             shared.release()
     return manifest
+
+
+def report_run_log(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str | None = None,
+    specs: Sequence[plan.ReportSpec] | None = None,
+    run_id: str | None = None,
+    history: str | None = None,
+) -> DataFrame:
+    """Run several reports and add their outcomes, with reasons, to the history of all runs.
+
+    By default the collections worklists run, under a new random run id.
+    """
+    day = resolve_as_of(as_of)
+    root = _default_location(spark, "report_run_log", tables_dir)
+    shared = None
+    if specs is None:
+        specs, shared = default_batch(spark, tables_dir, f"{root}/reports")
+        specs = specs[1:]
+    try:
+        _, outcomes = plan.run_batch(spark, specs, day)
+    finally:
+        if shared is not None:
+            shared.release()
+    return plan.append_run_log(spark, history or f"{root}/history", run_id or uuid4().hex, day, outcomes)

@@ -18,7 +18,6 @@ from cartera.functions.dates import (
 )
 from cartera.functions.text import client_name
 from cartera.operators import filters
-from cartera.operators.joins import broadcast_small, lookup_join
 from cartera.plans.statement import (
     STAGED_DEVELOPMENTS,
     account_with_prefix,
@@ -56,9 +55,7 @@ def sale_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
         "telefono_celular",
         "correo_electronico",
     )
-    lookups = broadcast_small({"advisors": advisors, "clients": clients})
-    out = sales.join(lookups["advisors"], ["origen", "id_usuario"], "left")
-    out = out.join(lookups["clients"], ["origen", "id_cliente"], "left")
+    out = sales.join(advisors, ["origen", "id_usuario"], "left").join(clients, ["origen", "id_cliente"], "left")
     return out.select(
         *SALE_KEY,
         "asesor_nombre",
@@ -76,9 +73,7 @@ def _sale_units(t: Tables) -> DataFrame:
         "origen", "id_unidad", "privada", "numero_etapa", "numero_unidad", "modelo", "referencia_banco", "id_desarrollo"
     )
     developments = t.desarrollo.select("origen", "id_desarrollo", "nombre_desarrollo")
-    lookups = broadcast_small({"units": units, "developments": developments})
-    out = sales.join(lookups["units"], ["origen", "id_unidad"], "left")
-    return out.join(lookups["developments"], ["origen", "id_desarrollo"], "left")
+    return sales.join(units.join(developments, ["origen", "id_desarrollo"], "left"), ["origen", "id_unidad"], "left")
 
 
 def sale_unit_development(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,14 +103,11 @@ def unit_key(
 ) -> DataFrame:
     """Display key of each reportable sale's unit."""
     t = Tables(spark, tables_dir)
-    # One row per raw name: is any of its canonical names told apart by stage?
-    names = development_map(t.nombre_desarrollo).groupBy("map_nombre").agg(
-        F.max(F.col("DesarrolloCanonico").isin(*staged)).alias("staged")
-    )
-    out = lookup_join(_sale_units(t), names, F.col("nombre_desarrollo") == F.col("map_nombre"))
+    names = development_map(t.nombre_desarrollo, staged)
+    out = _sale_units(t).join(names, F.col("nombre_desarrollo") == F.col("nombre_mapa"), "left")
     return out.select(
         *SALE_KEY,
-        build_unit_key(F.col("nombre_desarrollo"), F.col("numero_unidad"), F.col("numero_etapa"), F.col("staged")).alias(
+        build_unit_key(F.col("nombre_desarrollo"), F.col("numero_unidad"), F.col("numero_etapa"), F.col("por_etapa")).alias(
             "id"
         ),
     )
@@ -192,7 +184,7 @@ def sales_excluding_values(
 def statement_lookup(
     spark: SparkSession,
     tables_dir: str,
-    origen: str | None = "bahia",
+    origen: str | None = None,
     id_venta: int | None = None,
     id_cliente: int | None = None,
 ) -> DataFrame:

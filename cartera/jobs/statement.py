@@ -11,14 +11,9 @@ from cartera.plans import statement
 from cartera.sources.tables import Tables
 
 
-def account_statement(
-    spark: SparkSession,
-    tables_dir: str,
-    as_of: dt.date | str | None = None,
-    account_log: DataFrame | None = None,
-) -> DataFrame:
+def account_statement(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """The cleaned all-tenant account statement, one row per reportable sale."""
-    return statement.account_statement(Tables(spark, tables_dir), resolve_as_of(as_of), account_log=account_log)
+    return statement.account_statement(Tables(spark, tables_dir), resolve_as_of(as_of))
 
 
 def account_statement_legacy(
@@ -28,28 +23,9 @@ def account_statement_legacy(
     return statement.account_statement(Tables(spark, tables_dir), resolve_as_of(as_of), legacy=True)
 
 
-def tenant_statement(
-    spark: SparkSession,
-    tables_dir: str,
-    as_of: dt.date | str | None = None,
-    account_log: DataFrame | None = None,
-) -> DataFrame:
+def tenant_statement(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """The raw 37-column sale record of every tenant."""
-    t = Tables(spark, tables_dir)
-    return statement.tenant_statement(
-        t.venta,
-        t.tabla_pagos,
-        t.ingreso,
-        t.bitacora_venta,
-        t.seguimiento,
-        t.copropietario,
-        t.cliente,
-        t.usuario,
-        t.unidades,
-        t.desarrollo,
-        resolve_as_of(as_of),
-        account_log=account_log,
-    )
+    return statement.tenant_statement(Tables(spark, tables_dir), resolve_as_of(as_of))
 
 
 # Name under which the statement is published for ad hoc SQL.

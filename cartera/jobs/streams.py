@@ -1,7 +1,7 @@
 """Streaming jobs: per-sale tables kept current as receipts and log entries arrive.
 
-Each job streams the table's files, merges every micro-batch into a per-sale
-table and returns that table once every file present has been read. Progress
+Each job streams the table's files, stores what every micro-batch says of each
+sale and returns the current table once every file present has been read. Progress
 lives in the checkpoint folder, so running the job again only reads new files.
 """
 
@@ -14,7 +14,6 @@ from cartera.sources.schemas import SCHEMAS
 from cartera.sources.tables import table_path
 from cartera.streaming import receipts as facts
 from cartera.streaming.upserts import (
-    DEFAULT_BUCKETS,
     current_table,
     run_upsert_stream,
     stream_source,
@@ -28,19 +27,18 @@ def _run(
     table: str,
     reduce,
     combine,
-    columns,
     output: str | None,
     checkpoint: str | None,
     max_files_per_trigger: int | None,
-    buckets: int,
 ) -> DataFrame:
     tag = location_tag(source_path)
     out = output or f"{output_root(spark)}/{job}/{tag}"
     ck = checkpoint or f"{state_root(spark)}/{job}/{location_tag(source_path, out)}"
     source = stream_source(spark, source_path, SCHEMAS[table], max_files_per_trigger)
-    query = run_upsert_stream(source, reduce, combine, out, ck, buckets=buckets)
+    query = run_upsert_stream(source, reduce, out, ck)
     query.awaitTermination()
-    return current_table(spark, out, columns)
+    schema = reduce(spark.createDataFrame([], SCHEMAS[table])).schema
+    return current_table(spark, out, schema, combine)
 
 
 def latest_receipt_stream(
@@ -50,7 +48,6 @@ def latest_receipt_stream(
     output: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Last entered approved receipt per sale, kept current from a stream of receipts."""
     return _run(
@@ -60,11 +57,9 @@ def latest_receipt_stream(
         "ingreso",
         facts.reduce_receipts,
         facts.combine_latest_receipts,
-        facts.LATEST_RECEIPT_COLUMNS,
         output,
         checkpoint,
         max_files_per_trigger,
-        buckets,
     )
 
 
@@ -75,7 +70,6 @@ def legal_approval_stream(
     output: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """First legal-approval date per sale, kept current from a stream of status-log entries."""
     return _run(
@@ -85,9 +79,7 @@ def legal_approval_stream(
         "bitacora_venta",
         facts.reduce_status_log,
         facts.combine_legal_approvals,
-        facts.LEGAL_APPROVAL_COLUMNS,
         output,
         checkpoint,
         max_files_per_trigger,
-        buckets,
     )

@@ -138,14 +138,6 @@ DATE_FILTERS = {
     "current_year": same_year,
     "current_quarter": same_quarter_number,
 }
-# The same filters under the Spanish names existing report configurations use.
-DATE_FILTERS.update(
-    {
-        "mes_actual": same_month_number,
-        "año_actual": same_year,
-        "trimestre_actual": same_quarter_number,
-    }
-)
 
 
 def date_filter_predicate(

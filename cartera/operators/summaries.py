@@ -196,11 +196,11 @@ def coowner_list(coowners: DataFrame, key: str = "id_venta") -> DataFrame:
 def active_beneficiary_account(account_log: DataFrame) -> DataFrame:
     """Per sale, the beneficiary account of an active (status 1) log entry.
 
-    When a sale has several active entries the smallest account is taken, so
-    the result does not depend on row order.
+    When active entries hold different accounts the smallest is taken; NULL
+    only when none has an account.
     """
     return (
         account_log.where(F.col("status") == 1)
         .groupBy(*SALE_KEY)
-        .agg(F.min("cuentaBeneficiario").alias("cuenta_beneficiario"))
+        .agg(F.min("cuentaBeneficiario").alias("cuentaBeneficiario"))
     )

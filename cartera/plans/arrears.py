@@ -10,6 +10,7 @@ need only some figures select them, and Catalyst drops the unused aggregates.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +33,12 @@ ARREARS_COLUMNS = (
 )
 
 
-def sale_schedule_figures(sales: DataFrame, schedule: DataFrame, as_of: dt.date) -> DataFrame:
+def sale_schedule_figures(sales: DataFrame, schedule: DataFrame, as_of: dt.date, also: Sequence[str] = ()) -> DataFrame:
     """Reportable sales left-joined to their schedule summary, with derived figures."""
-    keys = reportable(sales).select(*SALE_KEY)
+    keys = reportable(sales).select(*SALE_KEY, *also)
     summary = schedule_summary(schedule, as_of)
     return keys.join(summary, list(SALE_KEY), "left").select(
+        *also,
         "*",
         days_past_due("primera_fecha_vencido", as_of).cast("int").alias("dias_atrasado"),
         total_required(F.col("acumulado_vencido"), F.col("saldo_siguiente")).alias(

@@ -14,18 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartera.functions.dates import valid_date
-from cartera.operators.filters import approved, reportable
+from cartera.operators.filters import approved
 from cartera.plans.arrears import sale_schedule_figures
 from cartera.plans.reports import aging_buckets
 from cartera.sources.schemas import SALE_KEY
 
 
 def _sale_figures(venta: DataFrame, tabla_pagos: DataFrame, as_of: dt.date) -> DataFrame:
-    figures = sale_schedule_figures(venta, tabla_pagos, as_of).select(
-        *SALE_KEY, "dias_atrasado", "acumulado_vencido", "total_requerido"
-    )
-    sales = reportable(venta).select(*SALE_KEY, "id_usuario", "id_unidad", "saldo_total")
-    return aging_buckets(sales.join(figures, list(SALE_KEY), "left"))
+    return aging_buckets(sale_schedule_figures(venta, tabla_pagos, as_of, ("id_usuario", "id_unidad", "saldo_total")))
 
 
 def _totals():

@@ -10,6 +10,7 @@ read it without recomputing the statement.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -30,7 +31,9 @@ Transform = Callable[[DataFrame], DataFrame]
 ReportQuery = Callable[[dt.date, Mapping[str, bool]], DataFrame]
 
 STATUS_OK, STATUS_EMPTY, STATUS_FAILED = "ok", "empty", "failed"
-HOOK_NONE, HOOK_APPLIED, HOOK_SKIPPED = "none", "applied", "skipped"
+HOOK_NONE, HOOK_APPLIED, HOOK_SKIPPED, HOOK_FAILED = "none", "applied", "skipped", "failed"
+
+log = logging.getLogger(__name__)
 
 MANIFEST_SCHEMA = StructType(
     [
@@ -57,13 +60,23 @@ class ReportSpec:
 
 @dataclass(frozen=True)
 class ReportOutcome:
-    """What one report run did: status, rows written, output path and hook outcome."""
+    """What one report run did.
+
+    ``hook`` is ``none`` without a transform, ``applied``, ``skipped`` or ``failed``, and None
+    when the run ended before the transform. ``reason`` says why the report failed or its
+    transform was skipped.
+    """
+
     report: str
     status: str
     rows: int | None
     path: str | None
-    hook: str = HOOK_NONE
-    error: str | None = None
+    hook: str | None = HOOK_NONE
+    reason: str | None = None
+
+
+class TransformError(Exception):
+    """A report's transform failed."""
 
 
 def apply_transform(df: DataFrame, transform: Transform | None) -> DataFrame:
@@ -71,28 +84,33 @@ def apply_transform(df: DataFrame, transform: Transform | None) -> DataFrame:
     return df if transform is None else df.transform(transform)
 
 
+def _reason(error: BaseException) -> str:
+    return str(error).strip() or type(error).__name__
+
+
 def guarded_transform(
     df: DataFrame, transform: Transform | None, on_error: str = "raise"
-) -> tuple[DataFrame, str]:
-    """Apply a hook and report whether it was applied.
+) -> tuple[DataFrame, str, str | None]:
+    """Apply a hook; return the result, whether it was applied and why not.
 
-    A hook that raises, returns something other than a DataFrame, or returns a
-    plan that does not analyse, either raises (``on_error="raise"``, the
-    default) or is skipped and the untransformed result ships
-    (``on_error="passthrough"``).
+    The transformed rows are computed here, so a hook that fails only on some
+    row fails here as well. A failure raises :class:`TransformError`
+    (``on_error="raise"``, the default) or is skipped and the untransformed
+    result ships (``on_error="passthrough"``).
     """
     if transform is None:
-        return df, HOOK_NONE
+        return df, HOOK_NONE, None
     try:
         out = transform(df)
         if not isinstance(out, DataFrame):
             raise TypeError(f"transform returned {type(out).__name__}, not a DataFrame")
-        out.schema  # analyse now, so a bad column reference fails here
-        return out, HOOK_APPLIED
-    except Exception:
+        out = durable(out)
+        out.count()
+        return out, HOOK_APPLIED, None
+    except Exception as error:
         if on_error != "passthrough":
-            raise
-        return df, HOOK_SKIPPED
+            raise TransformError(_reason(error)) from error
+        return df, HOOK_SKIPPED, _reason(error)
 
 
 def report_row_count(df: DataFrame) -> DataFrame:
@@ -112,40 +130,46 @@ def run_report(spec: ReportSpec, as_of: dt.date) -> ReportOutcome:
     """Build, filter, check, transform and write one report.
 
     An empty report writes nothing (an earlier output stays) and is not a
-    success. A hook that fails only when rows are written (Spark evaluates
-    lazily) is caught at the write as well.
+    success. The output is replaced only once the transform has succeeded.
     """
     result = durable(spec.query(as_of, spec.flags))
-    try:
-        if result.isEmpty():
-            return ReportOutcome(spec.name, STATUS_EMPTY, 0, None)
-        shaped, hook = guarded_transform(result, spec.transform, spec.on_error)
-        try:
-            written = _write_counted(shaped, spec.output, spec.fmt)
-        except Exception:
-            if hook != HOOK_APPLIED or spec.on_error != "passthrough":
-                raise
-            hook = HOOK_SKIPPED
-            written = _write_counted(result, spec.output, spec.fmt)
-        return ReportOutcome(spec.name, STATUS_OK, written, spec.output, hook)
-    finally:
-        result.unpersist()
+    if result.isEmpty():
+        return ReportOutcome(spec.name, STATUS_EMPTY, 0, None, None if spec.transform else HOOK_NONE)
+    shaped, hook, reason = guarded_transform(result, spec.transform, spec.on_error)
+    written = _write_counted(shaped, spec.output, spec.fmt)
+    return ReportOutcome(spec.name, STATUS_OK, written, spec.output, hook, reason)
 
 
 def run_batch(
     spark: SparkSession, specs: Sequence[ReportSpec], as_of: dt.date
-) -> tuple[DataFrame, bool]:
-    """Run reports independently; return the manifest and whether all were ok."""
+) -> tuple[DataFrame, list[ReportOutcome]]:
+    """Run reports independently; return the manifest and each report's outcome.
+
+    Why a report failed or its transform was skipped is in the outcomes and in the log.
+    """
     outcomes = []
     for spec in specs:
         try:
             outcomes.append(run_report(spec, as_of))
-        except Exception as exc:
-            outcomes.append(ReportOutcome(spec.name, STATUS_FAILED, None, None, error=str(exc)[:500]))
-    manifest = spark.createDataFrame(
-        [(o.report, o.status, o.rows, o.path) for o in outcomes], MANIFEST_SCHEMA
-    )
-    return manifest, all(o.status == STATUS_OK for o in outcomes)
+        except Exception as error:
+            hook = HOOK_NONE if spec.transform is None else HOOK_FAILED if isinstance(error, TransformError) else None
+            outcomes.append(ReportOutcome(spec.name, STATUS_FAILED, None, None, hook, _reason(error)))
+        if outcomes[-1].reason:
+            log.warning("%s: %s, transform %s: %s", spec.name, outcomes[-1].status, outcomes[-1].hook, outcomes[-1].reason)
+    manifest = spark.createDataFrame([(o.report, o.status, o.rows, o.path) for o in outcomes], MANIFEST_SCHEMA)
+    return manifest, outcomes
+
+
+RUN_LOG_SCHEMA = "run_id string, as_of date, report string, status string, rows long, hook string, reason string"
+
+
+def append_run_log(
+    spark: SparkSession, location: str, run_id: str, as_of: dt.date, outcomes: Sequence[ReportOutcome]
+) -> DataFrame:
+    """Add a run's outcomes to the history of runs and return the whole history."""
+    rows = [(run_id, as_of, o.report, o.status, o.rows, o.hook, o.reason) for o in outcomes]
+    spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(location)
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(location)
 
 
 class SharedInput:

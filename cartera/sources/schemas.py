@@ -130,16 +130,6 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# Key of each table that has one; ids are unique only within a tenant.
-KEYS: dict[str, tuple[str, ...]] = {
-    "venta": ("origen", "id_venta"),
-    "ingreso": ("origen", "id_ingreso"),
-    "cliente": ("origen", "id_cliente"),
-    "usuario": ("origen", "id_usuario"),
-    "unidades": ("origen", "id_unidad"),
-    "desarrollo": ("origen", "id_desarrollo"),
-}
-
 # Tables owned by each tenant database (all carry ``origen``).
 TENANT_TABLES = (
     "venta",

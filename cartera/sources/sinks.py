@@ -8,32 +8,53 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 # CSV settings that keep text exact: NULL is written as \N and an empty string
-# as "", so the two stay distinct; blanks around values are kept.
+# as "", so the two stay distinct; blanks around values are kept. In text, a
+# backslash is written twice and a line break as \n or \r, so a row is one line
+# and the text \N is no NULL.
 CSV_NULL = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "nullValue": CSV_NULL,
     "emptyValue": '""',
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
 CSV_READ_OPTIONS = {k: v for k, v in CSV_WRITE_OPTIONS.items() if k != "emptyValue"}
+_BREAKS = (("\n", "\\n"), ("\r", "\\r"))
+
+
+def _replaced(text: Column, pairs) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _text_columns(schema: StructType, change) -> dict[str, Column]:
+    return {f.name: change(F.col(f.name)) for f in schema.fields if isinstance(f.dataType, StringType)}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, replacing whatever the folder held."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    escaped = _text_columns(df.schema, lambda text: _replaced(text, (("\\", "\\\\"), *_BREAKS)))
+    df.withColumns(escaped).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back with its declared column types."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+
+    def plain(text: Column) -> Column:
+        between = F.split(text, r"\\\\", -1)
+        return F.array_join(F.transform(between, lambda part: _replaced(part, ((new, old) for old, new in _BREAKS))), "\\")
+
+    read = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return read.withColumns(_text_columns(schema, plain))
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -55,17 +76,10 @@ def snapshot_schema(schema: StructType) -> StructType:
 def write_snapshot(df: DataFrame, path: str, as_of: dt.date) -> None:
     """Store ``df`` as the ``as_of`` slice of a snapshot table.
 
-    The table is partitioned by ``as_of`` and written with dynamic partition
-    overwrite: only that date's folder is replaced, at job commit, so a rerun
-    never duplicates a date and a failed run leaves the old slice in place.
+    The table is a folder for each date. Only this date's is replaced, also by a
+    result without rows, so a rerun neither repeats nor keeps old rows.
     """
-    (
-        df.withColumn(SNAPSHOT_COLUMN, F.lit(as_of))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT_COLUMN)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_COLUMN}={as_of.isoformat()}")
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -69,16 +69,10 @@ def tenant_slices(df: DataFrame, labels: Sequence[str]) -> dict[str, DataFrame]:
     return {lab: df.where(F.col("origen") == lab).drop("origen") for lab in labels}
 
 
-# Most tenant labels a per-tenant job accepts; more means the column is not a tenant label.
-MAX_TENANTS = 1000
-
-
-def tenant_labels(df: DataFrame, max_tenants: int = MAX_TENANTS) -> list[str]:
-    """Distinct tenant labels of a table, read from one column (at most ``max_tenants``)."""
-    rows = df.select("origen").distinct().limit(max_tenants + 1).collect()
-    if len(rows) > max_tenants:
-        raise ValueError(f"more than {max_tenants} distinct origen values")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def tenant_labels(df: DataFrame) -> list[str]:
+    """Distinct tenant labels of a table, one for each operational database."""
+    rows = df.where("origen IS NOT NULL").select("origen").distinct().collect()
+    return sorted(r[0] for r in rows)
 
 
 def jdbc_custom_schema(name: str) -> str:

@@ -1,16 +1,14 @@
 """Per-sale tables kept current from a stream of child rows.
 
-New rows arrive as files; each micro-batch is reduced to one row per sale and
-merged into a result table keyed by ``(origen, id_venta)``:
+New rows arrive as files. Each micro-batch is reduced to one row per sale and
+written as a folder of its own beside the earlier ones, never over them; the
+current table is what the folders give when combined:
 
 * the reduction is associative and idempotent (a max or min by a key), so
-  merging a batch twice, or batches in any order, gives the same table; a batch
-  replayed after a failure therefore never double counts;
-* the table is partitioned into hash buckets of the sale key, and a batch
-  rewrites only the buckets it touches, with dynamic partition overwrite, so
-  the replacement is atomic at job commit;
-* the merged buckets are checkpointed before they are written back, cutting
-  the lineage to the files being replaced;
+  batches may arrive in any order and a batch seen twice changes nothing;
+* a batch's folder is named by the stream and the batch, so one replayed after
+  a failure replaces only itself;
+* a small batch writes only its own sales, whatever the size of the table;
 * the stream's checkpoint records which files were read, so a restart resumes
   where it stopped.
 """
@@ -18,18 +16,13 @@ merged into a result table keyed by ``(origen, id_venta)``:
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
-from cartera.session import checkpoint_dir
-from cartera.sources.schemas import SALE_KEY
-
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+from cartera.session import location_tag
 
 # Reduces rows to one row per sale: raw child rows, or per-sale rows to recombine.
 Reducer = Callable[[DataFrame], DataFrame]
@@ -41,12 +34,13 @@ def stream_source(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of a dataset as they appear.
+    """Stream the Parquet files of a dataset as they appear, however old they are.
 
     ``path`` is a folder of files; a single local file is streamed through its
     folder with a file-name filter.
     """
-    reader = spark.readStream.schema(schema)
+    # By default Spark passes over files a week older than the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if "://" not in path and os.path.isfile(path):
@@ -55,91 +49,45 @@ def stream_source(
     return reader.parquet(path)
 
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*SALE_KEY), F.lit(buckets)).cast("int"))
-
-
-def _local_path(path: str) -> str | None:
-    """The file-system path of a local location, None for remote storage."""
-    for scheme in ("file://", "file:"):
-        if path.startswith(scheme):
-            return path[len(scheme):]
-    return None if "://" in path else path
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The stored per-sale table, or None before its first write."""
-    local = _local_path(path)
-    if local is not None and not os.path.isdir(local):
-        return None
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_into(
-    updates: DataFrame,
-    table_path: str,
-    combine: Reducer,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Upsert per-sale ``updates`` into the table at ``table_path``.
-
-    ``combine`` merges per-sale rows of the same sale into one (it must be
-    associative and idempotent, such as a max by a key).
-
-    Only the buckets holding updated sales are read, merged and rewritten.
-    The merged rows are checkpointed first (the session must name a
-    checkpoint folder), so overwriting those buckets never reads from the
-    files it replaces.
-    """
-    spark = updates.sparkSession
-    if not checkpoint_dir(spark):
-        raise ValueError("set spark.checkpoint.dir: stream merges checkpoint before rewriting the table")
-    fresh = _with_bucket(updates, buckets)
-    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    existing = read_table(spark, table_path, fresh.schema)
-    if existing is not None:
-        current = existing.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        fresh = _with_bucket(combine(current.unionByName(fresh.drop(BUCKET))), buckets)
-    merged = fresh.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+def store_changes(changes: DataFrame, table_path: str, batch: str) -> None:
+    """Write a batch's per-sale rows as a folder of the table; the same batch replaces itself."""
+    changes.write.mode("overwrite").parquet(f"{table_path}/batch={batch}")
 
 
 def run_upsert_stream(
     source: DataFrame,
     reduce: Reducer,
-    combine: Reducer,
     table_path: str,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
     available_now: bool = True,
     processing_time: str | None = None,
 ):
     """Start the stream that keeps the per-sale table current.
 
-    ``reduce`` turns a micro-batch of raw rows into per-sale rows and
-    ``combine`` merges them with the stored ones. With ``available_now`` the
-    query reads every file present, in batches, and stops; otherwise it keeps
-    running on ``processing_time``.
+    ``reduce`` turns a micro-batch of raw rows into per-sale rows. With
+    ``available_now`` the query reads every file present, in batches, and
+    stops; otherwise it keeps running on ``processing_time``. Each checkpoint
+    folder belongs to one stream: a new stream takes a new one.
     """
+    stream = location_tag(checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(reduce(batch), table_path, combine, buckets)
+        store_changes(reduce(batch), table_path, f"{stream}-{batch_id}")
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def current_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The per-sale table as it stands, without its bucket column."""
-    return spark.read.parquet(path).select(*columns)
+def current_table(spark: SparkSession, path: str, schema: StructType, combine: Reducer) -> DataFrame:
+    """The per-sale table as it stands: no rows before the first batch.
+
+    ``combine`` merges the rows that different batches hold of a sale.
+    """
+    try:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], schema)
+    return combine(stored.select(*schema.fieldNames())).select(*schema.fieldNames())

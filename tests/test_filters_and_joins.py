@@ -85,8 +85,6 @@ def test_coowner_join_by_client_key(spark):
     assert {r["origen"]: r["copropietarios"] for r in by_client.collect()} == {"cumbre": "b", "bahia": "c"}
 
 
-def test_spanish_filter_names(spark):
+def test_unknown_filter_names_are_ignored(spark):
     df = _dates(spark)
-    assert _kept(dynamic_filters(df, {"mes_actual": True}, "d", AS_OF)) == [1]
-    assert _kept(dynamic_filters(df, {"mes_actual": True, "año_actual": True}, "d", AS_OF)) == []
-    assert _kept(dynamic_filters(df, {"trimestre_actual": True}, "d", AS_OF)) == [1, 2]
+    assert _kept(dynamic_filters(df, {"mes_actual": True, "current_day": True}, "d", AS_OF)) == _kept(df)

@@ -69,12 +69,13 @@ def no_broadcast(spark):
 
 
 def test_shuffle_joins_give_the_same_statement(spark, odd_dir, no_broadcast):
-    """The plan used when lookups outgrow the broadcast bound returns the same rows."""
+    """The plan used when no lookup is small enough to broadcast returns the same rows."""
     from cartera.plans.statement import account_statement as build
     from cartera.sources.tables import Tables
 
     tables = Tables(spark, odd_dir)
-    shuffled = build(tables, AS_OF, max_broadcast_rows=0)
+    spark.catalog.clearCache()
+    shuffled = build(tables, AS_OF)
     text = _plan(shuffled)
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

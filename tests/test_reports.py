@@ -30,9 +30,10 @@ def _bag(df):
 
 
 def test_csv_round_trip_keeps_empty_text_and_blanks(spark, out):
-    # Invented rows for the test: empty text, NULL, blanks, a quote and a comma.
+    # Invented rows for the test: empty text, NULL, blanks, a quote, a comma, line breaks and backslashes.
     df = spark.createDataFrame(
-        [("", 1, "1.50"), (None, 2, None), ("  x ", 3, "12345678901234567.25"), ('a"b,c', 4, "0.00")],
+        [("", 1, "1.50"), (None, 2, None), ("  x ", 3, "12345678901234567.25"), ('a"b,c', 4, "0.00"),
+         ("\\N", 5, "1.00"), ("two\nlines\r\nand \\n", 6, "1.00"), ("ends in \\", 7, None), ("\\\\", 8, None)],
         "s string, n int, m string",
     ).withColumn("m", F.col("m").cast("decimal(28,2)"))
     export_csv(df, f"{out}/csv")
@@ -77,14 +78,14 @@ def test_batch_isolates_failures_and_empties(spark, out):
         plan.ReportSpec("empty", _query(empty), f"{out}/empty"),
         plan.ReportSpec("broken", broken, f"{out}/broken"),
     ]
-    manifest, all_ok = plan.run_batch(spark, specs, AS_OF)
+    manifest, outcomes = plan.run_batch(spark, specs, AS_OF)
     rows = {r["report"]: (r["status"], r["rows"], r["path"]) for r in manifest.collect()}
     assert rows == {
         "good": ("ok", 1, f"{out}/good"),
         "empty": ("empty", 0, None),
         "broken": ("failed", None, None),
     }
-    assert not all_ok
+    assert [o.reason for o in outcomes] == [None, None, "source unavailable"]
     assert spark.read.parquet(f"{out}/empty").count() == 1
     assert not os.path.exists(f"{out}/broken")
 
@@ -97,9 +98,9 @@ def test_hook_failure_raises_by_default_and_passes_through_on_request(spark, out
 
     with pytest.raises(Exception):
         plan.guarded_transform(df, bad)
-    shipped, hook = plan.guarded_transform(df, bad, on_error="passthrough")
-    assert hook == plan.HOOK_SKIPPED and shipped.columns == df.columns
-    aged, hook = plan.guarded_transform(df, plan.aging_buckets)
+    shipped, hook, reason = plan.guarded_transform(df, bad, on_error="passthrough")
+    assert hook == plan.HOOK_SKIPPED and "missing_column" in reason and shipped.columns == df.columns
+    aged, hook, _ = plan.guarded_transform(df, plan.aging_buckets)
     assert hook == plan.HOOK_APPLIED and aged.first()["tramo_atraso"] == "1-30"
 
 
@@ -130,7 +131,7 @@ def test_pandas_hook_runs_per_batch(spark, small_dir):
         return frame
 
     schema = StructType([*arrears.schema.fields, StructField("en_atraso", BooleanType())])
-    hooked, hook = plan.guarded_transform(arrears, plan.pandas_transform(flag_late, schema))
+    hooked, hook, _ = plan.guarded_transform(arrears, plan.pandas_transform(flag_late, schema))
     assert hook == plan.HOOK_APPLIED
     got = {(r["origen"], r["id_venta"]): r["en_atraso"] for r in hooked.collect()}
     want = {(r["origen"], r["id_venta"]): r["dias_atrasado"] is not None for r in arrears.collect()}
@@ -175,3 +176,27 @@ def test_statement_report_job_writes_filtered_statement(spark, small_dir, out):
     empty = report_jobs.statement_report_job(spark, small_dir, as_of=AS_OF, output=path).first()
     assert (empty["status"], empty["rows"], empty["path"]) == ("empty", 0, None)
     assert spark.read.parquet(path).count() == manifest["rows"]
+
+
+def test_a_hook_that_fails_on_a_row_is_a_failure(spark, out):
+    df = spark.createDataFrame([(1, 0)], "k int, n int")
+    bad = lambda x: x.withColumn("q", F.assert_true(F.col("n") > 0, "no days"))
+    with pytest.raises(plan.TransformError):
+        plan.guarded_transform(df, bad)
+    specs = [plan.ReportSpec(str(mode), _query(df), f"{out}/{mode}", transform=bad, on_error=mode) for mode in ("raise", "passthrough")]
+    _, outcomes = plan.run_batch(spark, specs, AS_OF)
+    assert [(o.status, o.hook) for o in outcomes] == [("failed", "failed"), ("ok", "skipped")]
+    assert all("no days" in o.reason for o in outcomes)
+    plan.append_run_log(spark, f"{out}/log", "one", AS_OF, outcomes)
+    history = plan.append_run_log(spark, f"{out}/log", "two", AS_OF, outcomes[:1])
+    assert sorted((r.run_id, r.report, r.hook) for r in history.collect()) == [("one", "passthrough", "skipped"), ("one", "raise", "failed"), ("two", "raise", "failed")]
+
+
+def test_an_empty_snapshot_rerun_leaves_no_old_rows(spark, out):
+    from cartera.sources.sinks import read_snapshot, write_snapshot
+
+    df = spark.createDataFrame([(1,)], "k int")
+    for day in (dt.date(2026, 1, 1), dt.date(2026, 1, 2)):
+        write_snapshot(df, f"{out}/s", day)
+    write_snapshot(df.where("false"), f"{out}/s", dt.date(2026, 1, 1))
+    assert [tuple(r) for r in read_snapshot(spark, f"{out}/s", df.schema).collect()] == [(dt.date(2026, 1, 2), 1)]
