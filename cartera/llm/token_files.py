@@ -39,14 +39,16 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        pair = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        pair[last[:-1]] = np.iinfo(np.uint64).max
+        # A pair is one number, of half the size where the symbols allow it.
+        kind, bits = (np.uint32, 16) if new < 1 << 16 else (np.uint64, 32)
+        pair = symbols[:-1].astype(kind) << kind(bits) | symbols[1:]
+        pair[last[:-1]] = np.iinfo(kind).max
         found, count = _counted(pair)
         often = np.flatnonzero(count >= LEAST_COUNT)
         if not len(often):
             break
         chosen = np.sort(found[often[np.argsort(-count[often], kind="stable")[:ROUND_PAIRS]]])
-        left, right = (chosen >> np.uint64(32)).astype(np.uint32), chosen.astype(np.uint32)
+        left, right = (chosen >> kind(bits)).astype(np.uint32), (chosen & kind((1 << bits) - 1)).astype(np.uint32)
         starts, follows = np.zeros(new, bool), np.zeros(new, bool)
         starts[left], follows[right] = True, True
         at = np.flatnonzero(starts[symbols[:-1]] & follows[symbols[1:]] & ~last[:-1])
@@ -73,7 +75,7 @@ def _counted(pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pair = np.sort(pair)
     starts = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
     found, count = pair[starts], np.diff(starts, append=len(pair))
-    real = found != np.iinfo(np.uint64).max
+    real = found != np.iinfo(pair.dtype).max
     return found[real], count[real]
 
 

@@ -10,8 +10,8 @@ import numpy as np
 
 #: A single space between two words. No token of a tokenizer that parts texts into words reaches over it.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-#: Words whose ids a worker remembers, and the longest of them: some 50 MB.
-REMEMBERED_WORDS, LONGEST_WORD = 300_000, 64
+#: Words whose ids a worker remembers, and the longest of them: some 90 MB.
+REMEMBERED_WORDS, LONGEST_WORD = 500_000, 64
 
 
 class WordEncoder:
@@ -28,18 +28,31 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        # Byte-level tokenizers mark the tokens that begin with a space.
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.spaced = np.array([t.startswith("Ġ") for t in tokens])
 
     def fresh(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, little-endian unsigned 32-bit, from the tokenizer itself."""
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def fresh_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words, each with a space before it: encoded as one text where their tokens show the spaces."""
+        joined = " " + " ".join(words)
+        if words and joined.count(" ") == len(words):
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
+            starts = np.flatnonzero(self.spaced[ids])
+            if len(starts) == len(words) and starts[0] == 0:
+                data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+                return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        return self.fresh([" " + word for word in words])
+
     def encode(self, text: str) -> bytes:
         """The ids of a text, little-endian unsigned 32-bit."""
         first, *rest = BETWEEN_WORDS.split(text)
         new = list(set(rest).difference(self.known))
-        first, *found = self.fresh([first, *[" " + word for word in new]])
-        self.known.update(zip(new, found))
-        ids = first + b"".join(map(self.known.__getitem__, rest))
+        self.known.update(zip(new, self.fresh_words(new)))
+        ids = self.fresh([first])[0] + b"".join(map(self.known.__getitem__, rest))
         for word in new:
             if len(word) > LONGEST_WORD:
                 del self.known[word]
