@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cartera.functions.dates import resolve_as_of
-from cartera.plans import portfolio
+from cartera.plans import collections, portfolio
 from cartera.sources.tables import Tables
 
 
@@ -27,3 +27,15 @@ def monthly_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved receipts (count and net amount) per tenant, development and payment month."""
     t = Tables(spark, tables_dir)
     return portfolio.monthly_collections(t.ingreso, t.venta, t.unidades, t.desarrollo)
+
+
+def arrears_history(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Each tenant's arrears at every month start up to ``as_of``."""
+    t = Tables(spark, tables_dir)
+    return collections.arrears_history(t.venta, t.tabla_pagos, t.ingreso, resolve_as_of(as_of))
+
+
+def collections_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Unpaid balances of upcoming installments per tenant, development and due month."""
+    t = Tables(spark, tables_dir)
+    return collections.collections_forecast(t.venta, t.tabla_pagos, t.unidades, t.desarrollo, resolve_as_of(as_of))

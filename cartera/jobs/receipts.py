@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.dates import resolve_as_of
 from cartera.operators import filters, summaries
+from cartera.plans import collections
 from cartera.plans.statement import collected_this_month as collected
 from cartera.sources.schemas import SALE_KEY
 from cartera.sources.tables import Tables
@@ -69,3 +70,9 @@ def legal_approval_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_beneficiary_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sale, the beneficiary account of an active entry of the payment-account log."""
     return summaries.active_beneficiary_account(Tables(spark, tables_dir).stp_bitacora)
+
+
+def promise_compliance(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """For every promise to pay, whether money arrived by the promised day."""
+    t = Tables(spark, tables_dir)
+    return collections.promise_compliance(t.seguimiento, t.ingreso, resolve_as_of(as_of))

@@ -205,3 +205,28 @@ def client_name_search(spark: SparkSession, tables_dir: str, text: str = "Jose")
     clients = filters.contains_text(clients, "cliente", text)
     sales = filters.reportable(t.venta).select(*SALE_KEY, "id_cliente")
     return sales.join(clients, ["origen", "id_cliente"], "inner").select(*SALE_KEY, "cliente")
+
+
+def statement_unit_search(
+    spark: SparkSession, tables_dir: str, clave: str | None = None, marca: str | None = None, unidad: str | None = None
+) -> DataFrame:
+    """Reportable sales whose unit key contains ``clave``, of brand ``marca`` and unit number ``unidad``.
+
+    Comparisons are literal: case, accents and blanks count. What isn't given doesn't filter.
+    """
+    t = Tables(spark, tables_dir)
+    developments = t.desarrollo.select("origen", "id_desarrollo", "nombre_desarrollo")
+    if marca is not None:
+        of_brand = t.nombre_desarrollo.where(F.col("marca") == marca).select(F.col("id_nombre_desarrollo").alias("nombre_desarrollo"))
+        developments = developments.join(of_brand, "nombre_desarrollo", "left_semi")
+    names = development_map(t.nombre_desarrollo)
+    developments = developments.join(names, F.col("nombre_desarrollo") == F.col("nombre_mapa"), "left")
+    units = filters.lookup_equalities(t.unidades.select("origen", "id_unidad", "id_desarrollo", "numero_etapa", "numero_unidad"), numero_unidad=unidad)
+    # A unit of another brand or number rules its sale out; without such filters every sale stays.
+    units = units.join(developments, ["origen", "id_desarrollo"], "left" if marca is None else "inner")
+    sales = filters.reportable(t.venta).select(*SALE_KEY, "id_unidad")
+    key = build_unit_key(F.col("nombre_desarrollo"), F.col("numero_unidad"), F.col("numero_etapa"), F.col("por_etapa"))
+    found = sales.join(units, ["origen", "id_unidad"], "left" if marca is None and unidad is None else "inner").select(
+        *SALE_KEY, key.alias("id"), "Marca", F.col("numero_unidad").alias("Unidad")
+    )
+    return found if clave is None else filters.contains_text(found, "id", clave)

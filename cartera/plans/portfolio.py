@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartera.functions.dates import valid_date
 from cartera.operators.filters import approved
 from cartera.plans.arrears import sale_schedule_figures
+from cartera.plans.collections import sale_developments
 from cartera.plans.reports import aging_buckets
 from cartera.sources.schemas import SALE_KEY
 
@@ -73,14 +74,8 @@ def monthly_collections(
         .groupBy(*SALE_KEY, "mes")
         .agg(F.count(F.lit(1)).alias("ingresos"), F.sum("monto_ingresado").alias("monto"))
     )
-    sale_development = (
-        venta.select(*SALE_KEY, "id_unidad")
-        .join(unidades.select("origen", "id_unidad", "id_desarrollo"), ["origen", "id_unidad"], "left")
-        .join(desarrollo.select("origen", "id_desarrollo", "nombre_desarrollo"), ["origen", "id_desarrollo"], "left")
-        .select(*SALE_KEY, "nombre_desarrollo")
-    )
     return (
-        per_sale.join(sale_development, list(SALE_KEY), "left")
+        per_sale.join(sale_developments(venta, unidades, desarrollo), list(SALE_KEY), "left")
         .groupBy("origen", "nombre_desarrollo", "mes")
         .agg(
             F.sum("ingresos").alias("ingresos"),

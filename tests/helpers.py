@@ -9,10 +9,10 @@ from collections import Counter
 
 import duckdb
 
-from cartera.jobs import ingest, names, portfolio, receipts, reports, sales, schedule, statement, streams
+from cartera.jobs import audits, ingest, names, portfolio, receipts, reports, sales, schedule, statement, streams
 from cartera.sources.schemas import SCHEMAS
 
-JOB_MODULES = (ingest, names, portfolio, receipts, reports, sales, schedule, statement, streams)
+JOB_MODULES = (audits, ingest, names, portfolio, receipts, reports, sales, schedule, statement, streams)
 
 
 def job(name: str):
