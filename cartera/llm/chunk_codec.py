@@ -48,36 +48,34 @@ class ChunkEncoder:
         self.known: dict[bytes, bytes] = {}
         self.joins: dict[tuple[str, str], bool] = {}
 
-    def of_chunk(self, chunk: str) -> bytes:
-        key = hashlib.blake2b(chunk.encode(), digest_size=16).digest()
-        if key not in self.known:
-            if len(self.known) >= REMEMBERED_CHUNKS:
-                self.known.clear()
-            ids = self.words.encode(chunk)
-            if len(ids) > 16 * self.mean_words * 4:  # rare, and would take too much room
-                return ids
-            self.known[key] = ids
-        return self.known[key]
-
-    def agree(self, left: str, right: str) -> bool:
-        """Whether the words where two chunks meet have the same ids together as apart."""
-        ends = BETWEEN_WORDS.split(left[-200:])[-1], " " + BETWEEN_WORDS.split(right[1:201])[0]
-        if ends not in self.joins:
-            if len(self.joins) >= REMEMBERED_JOINS:
-                self.joins.clear()
-            apart, both, whole = self.words.fresh([*ends, "".join(ends)])
-            self.joins[ends] = apart + both == whole
-        return self.joins[ends]
+    def agree(self, parts: list[str]) -> list[bool]:
+        """For each place where two chunks meet, whether the words there have the same ids together as apart."""
+        ends = [(BETWEEN_WORDS.split(left[-200:])[-1], " " + BETWEEN_WORDS.split(right[1:201], 1)[0]) for left, right in zip(parts, parts[1:])]
+        if len(self.joins) >= REMEMBERED_JOINS:
+            self.joins.clear()
+        new = list(set(ends).difference(self.joins))
+        ids = self.words.fresh([text for left, right in new for text in (left, right, left + right)])
+        self.joins.update((join, left + right == whole) for join, left, right, whole in zip(new, ids[::3], ids[1::3], ids[2::3]))
+        return [self.joins[join] for join in ends]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, little-endian unsigned 32-bit."""
-        parts: list[str] = []
-        for chunk in chunks(text, self.mean_words):
-            if parts and not self.agree(parts[-1], chunk):
-                parts[-1] += chunk
-            else:
+        first, *others = pieces = chunks(text, self.mean_words)
+        parts = [first]
+        for chunk, same in zip(others, self.agree(pieces)):
+            if same:
                 parts.append(chunk)
-        return b"".join(map(self.of_chunk, parts))
+            else:
+                parts[-1] += chunk
+        keys = [hashlib.blake2b(part.encode(), digest_size=16).digest() for part in parts]
+        new = {key: part for key, part in zip(keys, parts) if key not in self.known}
+        fresh = dict(zip(new, self.words.encode_all(list(new.values()))))
+        ids = b"".join([fresh[key] if key in fresh else self.known[key] for key in keys])
+        if len(self.known) >= REMEMBERED_CHUNKS:
+            self.known.clear()
+        # Very long chunks are rare, and would take too much room.
+        self.known.update((key, own) for key, own in fresh.items() if len(own) <= 16 * self.mean_words * 4)
+        return ids
 
 
 @lru_cache(maxsize=2)

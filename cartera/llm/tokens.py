@@ -31,28 +31,43 @@ class WordEncoder:
         # Byte-level tokenizers mark the tokens that begin with a space.
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.spaced = np.array([t.startswith("Ġ") for t in tokens])
+        # With others, an added token parts a text before all other steps, so what stands between two is encoded as on its own.
+        parts = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
+        self.parting = parts[0] if parts else None
 
     def fresh(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, little-endian unsigned 32-bit, from the tokenizer itself."""
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def fresh_words(self, words: list[str]) -> list[bytes]:
-        """The ids of words, each with a space before it: encoded as one text where their tokens show the spaces."""
-        joined = " " + " ".join(words)
-        if words and joined.count(" ") == len(words):
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
-            starts = np.flatnonzero(self.spaced[ids])
-            if len(starts) == len(words) and starts[0] == 0:
-                data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-                return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        """The ids of words, each with a space before it: encoded as one text, cut where its tokens show the words."""
+        mark_id, mark = (None, "") if self.spaced.any() or not self.parting else self.parting
+        if words and (mark or self.spaced.any()):
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + f"{mark} ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+            data = ids.tobytes()
+            if mark:
+                ends = [*(4 * np.flatnonzero(ids == mark_id)).tolist(), len(data)]
+                starts = [0, *[end + 4 for end in ends[:-1]]]
+                whole = len(ends) == len(words)  # else a word holds the mark itself
+            else:
+                starts = (4 * np.flatnonzero(self.spaced[ids])).tolist()
+                ends = [*starts[1:], len(data)]
+                whole = len(starts) == len(words) and starts[0] == 0 and not any(" " in word for word in words)
+            if whole:
+                return [data[a:b] for a, b in zip(starts, ends)]
         return self.fresh([" " + word for word in words])
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, little-endian unsigned 32-bit."""
-        first, *rest = BETWEEN_WORDS.split(text)
-        new = list(set(rest).difference(self.known))
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, little-endian unsigned 32-bit."""
+        parted = []
+        for text in texts:
+            first, *rest = BETWEEN_WORDS.split(text)
+            parted.append(("", [first[1:], *rest]) if first.startswith(" ") else (first, rest))
+        new = list(set().union(*[rest for _, rest in parted]).difference(self.known))
         self.known.update(zip(new, self.fresh_words(new)))
-        ids = self.fresh([first])[0] + b"".join(map(self.known.__getitem__, rest))
+        firsts = dict.fromkeys(first for first, _ in parted if first)
+        firsts = {"": b"", **dict(zip(firsts, self.fresh(list(firsts))))}
+        ids = [firsts[first] + b"".join(map(self.known.__getitem__, rest)) for first, rest in parted]
         for word in new:
             if len(word) > LONGEST_WORD:
                 del self.known[word]
@@ -60,6 +75,10 @@ class WordEncoder:
             self.known.clear()
         return ids
 
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, little-endian unsigned 32-bit."""
+        return self.encode_all([text])[0]
+
 
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_file: str) -> WordEncoder:

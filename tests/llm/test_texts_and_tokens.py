@@ -151,3 +151,11 @@ def test_crowded_buckets_lose_no_link(spark):
 
     mask = (1 << 64) - 1
     assert groups(links) == groups((a, b) for a in prints for b in prints if a < b and ((a ^ b) & mask).bit_count() <= 2)
+
+
+def test_words_encoded_together_have_their_own_ids(tokenizers_dir):
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder = chunk_codec.ChunkEncoder(chunk_codec.word_encoder(f"{tokenizers_dir}/{name}"), mean_words=2)
+        for text in ("", " ", " a", "It's  a\nTest, isn't it? ", "one <|endoftext|> two<|endoftext|>three four", "Ünï　ça va \t ok", "x" * 300 + " y 12 345"):
+            whole = encoder.words.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole, (name, text)
