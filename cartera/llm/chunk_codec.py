@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartera.llm.tokens import BETWEEN_WORDS, WordEncoder, word_encoder
+from cartera.llm.tokens import BEFORE_WORD, WordEncoder, parts, word_encoder
 
 #: Words in a chunk, on average.
 CHUNK_WORDS = 64
@@ -48,35 +48,44 @@ class ChunkEncoder:
         self.known: dict[bytes, bytes] = {}
         self.joins: dict[tuple[str, str], bool] = {}
 
-    def agree(self, parts: list[str]) -> list[bool]:
-        """For each place where two chunks meet, whether the words there have the same ids together as apart."""
-        ends = [(BETWEEN_WORDS.split(left[-200:])[-1], " " + BETWEEN_WORDS.split(right[1:201], 1)[0]) for left, right in zip(parts, parts[1:])]
+    def agree(self, pieces: list[list[str]]) -> list[list[bool]]:
+        """For each place where two chunks of a text meet, whether the words there have the same ids together as apart."""
+        word_before = lambda chunk: " " + BEFORE_WORD.split(chunk[-200:])[-1]
+        word_after = lambda chunk: " " + BEFORE_WORD.split(chunk[1:201], maxsplit=1)[0]
+        ends = [[(word_before(left), word_after(right)) for left, right in zip(own, own[1:])] for own in pieces]
         if len(self.joins) >= REMEMBERED_JOINS:
             self.joins.clear()
-        new = list(set(ends).difference(self.joins))
-        ids = self.words.fresh([text for left, right in new for text in (left, right, left + right)])
-        self.joins.update((join, left + right == whole) for join, left, right, whole in zip(new, ids[::3], ids[1::3], ids[2::3]))
-        return [self.joins[join] for join in ends]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, little-endian unsigned 32-bit."""
-        first, *others = pieces = chunks(text, self.mean_words)
-        parts = [first]
-        for chunk, same in zip(others, self.agree(pieces)):
-            if same:
-                parts.append(chunk)
-            else:
-                parts[-1] += chunk
-        keys = [hashlib.blake2b(part.encode(), digest_size=16).digest() for part in parts]
-        new = {key: part for key, part in zip(keys, parts) if key not in self.known}
+        new = list(set().union(*ends).difference(self.joins))
+        apart = self.words.encode_all([word for join in new for word in join])
+        together = self.words.fresh([left + right for left, right in new])
+        self.joins.update((join, left + right == whole) for join, left, right, whole in zip(new, apart[::2], apart[1::2], together))
+        return [[self.joins[join] for join in own] for own in ends]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, little-endian unsigned 32-bit."""
+        pieces = [chunks(text, self.mean_words) for text in texts]
+        keys, new = [], {}
+        for (first, *others), agreed in zip(pieces, self.agree(pieces)):
+            joined = [first]
+            for chunk, same in zip(others, agreed):
+                if same:
+                    joined.append(chunk)
+                else:
+                    joined[-1] += chunk
+            keys.append([hashlib.blake2b(part.encode(), digest_size=16).digest() for part in joined])
+            new.update((key, part) for key, part in zip(keys[-1], joined) if key not in self.known)
         fresh = dict(zip(new, self.words.encode_all(list(new.values()))))
-        ids = b"".join([fresh[key] if key in fresh else self.known[key] for key in keys])
+        ids = [b"".join([fresh[key] if key in fresh else self.known[key] for key in own]) for own in keys]
         if len(self.known) >= REMEMBERED_CHUNKS:
             self.known.clear()
         # Very long chunks are rare, and would take too much room.
         self.known.update((key, own) for key, own in fresh.items() if len(own) <= 16 * self.mean_words * 4)
         return ids
 
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, little-endian unsigned 32-bit."""
+        return self.encode_all([text])[0]
+
 
 @lru_cache(maxsize=2)
 def chunk_encoder(tokenizer_file: str) -> ChunkEncoder:
@@ -94,12 +103,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def coded(batches):
         encoder = chunk_encoder(tokenizer_file)
         decode = encoder.words.tokenizer.decode
-        for batch in batches:
-            text = batch.column("text")
-            for at in range(0, len(text), 256):  # small batches, so that long texts don't add up
-                ids = [encoder.encode(t.as_py() or "") for t in text[at : at + 256]]
-                decoded = [decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in ids]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[at : at + 256], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+        for part in (part for batch in batches for part in parts(batch)):
+            ids = encoder.encode_all([text or "" for text in part.column("text").to_pylist()])
+            decoded = [decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in ids]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
     own = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return own.mapInArrow(coded, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string")

@@ -4,14 +4,27 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: A single space between two words. No token of a tokenizer that parts texts into words reaches over it.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: The last space before a word. No token of a tokenizer that parts texts into words reaches over it.
+BEFORE_WORD = re.compile(r" (?=\S)")
 #: Words whose ids a worker remembers, and the longest of them: some 90 MB.
 REMEMBERED_WORDS, LONGEST_WORD = 500_000, 64
+#: Bytes of text that are encoded together, about.
+PART_BYTES = 1 << 20
+
+
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``PART_BYTES`` of text; a longer text ends its part."""
+    size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(size) - size) // PART_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
 
 
 class WordEncoder:
@@ -29,45 +42,52 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
         # Byte-level tokenizers mark the tokens that begin with a space.
+        marks_spaces = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0].startswith("Ġ")
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
-        self.spaced = np.array([t.startswith("Ġ") for t in tokens])
-        # With others, an added token parts a text before all other steps, so what stands between two is encoded as on its own.
-        parts = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
-        self.parting = parts[0] if parts else None
+        self.spaced = np.array([t.startswith("Ġ") for t in tokens]) if marks_spaces else None
+        # An added token parts a text before all other steps, so what stands between two is encoded as on its own.
+        added = self.tokenizer.get_added_tokens_decoder().items()
+        self.parting = next(((i, t.content) for i, t in added if not (t.lstrip or t.rstrip or t.single_word or t.normalized)), None)
 
     def fresh(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, little-endian unsigned 32-bit, from the tokenizer itself."""
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def fresh_words(self, words: list[str]) -> list[bytes]:
-        """The ids of words, each with a space before it: encoded as one text, cut where its tokens show the words."""
-        mark_id, mark = (None, "") if self.spaced.any() or not self.parting else self.parting
-        if words and (mark or self.spaced.any()):
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + f"{mark} ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-            data = ids.tobytes()
-            if mark:
-                ends = [*(4 * np.flatnonzero(ids == mark_id)).tolist(), len(data)]
-                starts = [0, *[end + 4 for end in ends[:-1]]]
-                whole = len(ends) == len(words)  # else a word holds the mark itself
-            else:
-                starts = (4 * np.flatnonzero(self.spaced[ids])).tolist()
-                ends = [*starts[1:], len(data)]
-                whole = len(starts) == len(words) and starts[0] == 0 and not any(" " in word for word in words)
-            if whole:
-                return [data[a:b] for a, b in zip(starts, ends)]
-        return self.fresh([" " + word for word in words])
+        if len(texts) < 2 or not self.parting:
+            return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # One text costs far less than many short ones.
+        mark_id, mark = self.parting
+        ids = self._joined(mark.join(texts))
+        ends = np.flatnonzero(ids == mark_id)
+        if len(ends) == len(texts) - 1:
+            return _cut(ids, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)])
+        half = len(texts) // 2  # a text holds the mark itself
+        return self.fresh(texts[:half]) + self.fresh(texts[half:])
+
+    def fresh_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words, each with a space before it."""
+        found = {}
+        if self.spaced is not None and (plain := [word for word in words if " " not in word]):
+            ids = self._joined(" " + " ".join(plain))
+            starts = np.flatnonzero(self.spaced[ids]).tolist()
+            if len(starts) == len(plain):
+                found = dict(zip(plain, _cut(ids, starts, [*starts[1:], len(ids)])))
+        others = [word for word in words if word not in found]
+        return found | dict(zip(others, self.fresh([" " + word for word in others])))
+
+    def _joined(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, little-endian unsigned 32-bit."""
-        parted = []
-        for text in texts:
-            first, *rest = BETWEEN_WORDS.split(text)
-            parted.append(("", [first[1:], *rest]) if first.startswith(" ") else (first, rest))
-        new = list(set().union(*[rest for _, rest in parted]).difference(self.known))
-        self.known.update(zip(new, self.fresh_words(new)))
-        firsts = dict.fromkeys(first for first, _ in parted if first)
-        firsts = {"": b"", **dict(zip(firsts, self.fresh(list(firsts))))}
-        ids = [firsts[first] + b"".join(map(self.known.__getitem__, rest)) for first, rest in parted]
+        parted = [text.split(" ") for text in texts]
+        new = set().union(*[words[1:] for words in parted]).difference(self.known)
+        if no_words := {word for word in new if not word or word[0].isspace()}:
+            # Known words begin with no space, so only texts with these need the exact, slower way.
+            parted = [words if no_words.isdisjoint(words[1:]) else BEFORE_WORD.split(text) for words, text in zip(parted, texts)]
+            new = set().union(*[words[1:] for words in parted]).difference(self.known)
+        self.known.update(self.fresh_words(list(new)))
+        firsts = list({words[0] for words in parted})
+        first_ids = dict(zip(firsts, self.fresh(firsts)))
+        ids = [first_ids[words[0]] + b"".join(map(self.known.__getitem__, words[1:])) for words in parted]
         for word in new:
             if len(word) > LONGEST_WORD:
                 del self.known[word]
@@ -80,6 +100,11 @@ class WordEncoder:
         return self.encode_all([text])[0]
 
 
+def _cut(ids: np.ndarray, starts: list[int], ends: list[int]) -> list[bytes]:
+    data = ids.tobytes()
+    return [data[4 * a : 4 * b] for a, b in zip(starts, ends)]
+
+
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
     """One encoder for each file and Python worker, which keeps what it knows between tasks."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 
@@ -11,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from cartera.llm import chunk_codec, exact_dedup, quality_rules, simhash, substring_dedup, token_files
+from cartera.llm import chunk_codec, exact_dedup, quality_rules, simhash, substring_dedup, token_files, tokens
 from cartera.llm.texts import new_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -159,3 +160,17 @@ def test_words_encoded_together_have_their_own_ids(tokenizers_dir):
         for text in ("", " ", " a", "It's  a\nTest, isn't it? ", "one <|endoftext|> two<|endoftext|>three four", "Ünï　ça va \t ok", "x" * 300 + " y 12 345"):
             whole = encoder.words.tokenizer.encode(text, add_special_tokens=False).ids
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole, (name, text)
+
+
+def test_texts_encoded_together_have_their_own_ids(tokenizers_dir):
+    rng = random.Random(3)
+    pieces = ["a", "Be", "'s", "12", "é", "中", ".", "<|endoftext|>", " ", " ", " ", "  ", "\n", "\t", "\r\n", " ", "　", " ", "\x1c", "\x85", "​", "é", "́", "word"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(6000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        words = tokens.WordEncoder(f"{tokenizers_dir}/{name}")
+        for encoder in (words, chunk_codec.ChunkEncoder(words, mean_words=2)):
+            for at in range(0, len(texts), 500):
+                own = texts[at : at + 500]
+                whole = words.tokenizer.encode_batch_fast(own, add_special_tokens=False)
+                for text, ids, expected in zip(own, encoder.encode_all(own), whole):
+                    assert np.frombuffer(ids, "<u4").tolist() == expected.ids, (name, text)
