@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartera.llm.tokens import word_encoder
+from cartera.llm.tokens import parts, word_encoder
 
 #: Id that ends each document.
 END_ID = 2
@@ -23,6 +23,8 @@ END_ID = 2
 BLOCK_IDS = 1 << 20
 #: Rounds of replacing pairs, pairs replaced in a round, and how often a pair must occur.
 ROUNDS, ROUND_PAIRS, LEAST_COUNT = 6, 2000, 12
+#: Size of the table that tells whether a pair may be replaced, and the factor that spreads pairs over it.
+SLOT_BITS, _ODD = 20, 0x9E3779B97F4A7C15
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,9 +51,11 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
             break
         chosen = np.sort(found[often[np.argsort(-count[often], kind="stable")[:ROUND_PAIRS]]])
         left, right = (chosen >> kind(bits)).astype(np.uint32), (chosen & kind((1 << bits) - 1)).astype(np.uint32)
-        starts, follows = np.zeros(new, bool), np.zeros(new, bool)
-        starts[left], follows[right] = True, True
-        at = np.flatnonzero(starts[symbols[:-1]] & follows[symbols[1:]] & ~last[:-1])
+        # A table by hash leaves few pairs to look for among the chosen.
+        slot = lambda pairs: (pairs * kind(_ODD & np.iinfo(kind).max)) >> kind(np.iinfo(kind).bits - SLOT_BITS)
+        listed = np.zeros(1 << SLOT_BITS, bool)
+        listed[slot(chosen)] = True
+        at = np.flatnonzero(listed[slot(pair)])
         rule = np.minimum(np.searchsorted(chosen, pair[at]), len(chosen) - 1)
         hit = chosen[rule] == pair[at]
         at, rule = at[hit], rule[hit]
@@ -113,17 +117,18 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
         encoder = word_encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         shard = TaskContext.get().partitionId()
-        names, parts, size, n = [], [], 0, 0
-        for batch in batches:
-            for name, text in zip(batch.column("doc_id"), batch.column("text")):
-                names.append(name.as_py())
-                parts.append(encoder.encode(text.as_py() or "") + end)
-                size += len(parts[-1]) // 4
+        names, coded, size, n = [], [], 0, 0
+        for part in (part for batch in batches for part in parts(batch)):
+            ids = encoder.encode_all([text or "" for text in part.column("text").to_pylist()])
+            for name, own in zip(part.column("doc_id").to_pylist(), ids):
+                names.append(name)
+                coded.append(own + end)
+                size += len(coded[-1]) // 4
                 if size >= BLOCK_IDS:
-                    yield _block(shard, n, names, parts, id_type)
-                    names, parts, size, n = [], [], 0, n + 1
+                    yield _block(shard, n, names, coded, id_type)
+                    names, coded, size, n = [], [], 0, n + 1
         if names:
-            yield _block(shard, n, names, parts, id_type)
+            yield _block(shard, n, names, coded, id_type)
 
     own = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = own.schema["doc_id"].dataType.simpleString()
@@ -132,9 +137,9 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
     ordered.mapInArrow(blocks, _FILE.format(id=kind)).write.parquet(path)
 
 
-def _block(shard: int, n: int, names: list, parts: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
-    ids = np.frombuffer(b"".join(parts), "<u4")
-    sizes = np.array([len(p) // 4 for p in parts])
+def _block(shard: int, n: int, names: list, coded: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
+    ids = np.frombuffer(b"".join(coded), "<u4")
+    sizes = np.array([len(own) // 4 for own in coded])
     symbols, rules, ends = compress(ids, np.cumsum(sizes))
     first = int(ids.max()) + 1
     width = "<u2" if first + len(rules) <= 1 << 16 else "<u4"

@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 
 #: The last space before a word. No token of a tokenizer that parts texts into words reaches over it.
 BEFORE_WORD = re.compile(r" (?=\S)")
-#: Words whose ids a worker remembers, and the longest of them: some 90 MB.
-REMEMBERED_WORDS, LONGEST_WORD = 500_000, 64
+#: Words whose ids a worker remembers before it forgets those not met since as many words ago, and the longest of them: some 150 MB.
+REMEMBERED_WORDS, LONGEST_WORD = 400_000, 64
 #: Bytes of text that are encoded together, about.
 PART_BYTES = 1 << 20
 
@@ -41,6 +41,7 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # Byte-level tokenizers mark the tokens that begin with a space.
         marks_spaces = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0].startswith("Ġ")
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
@@ -84,7 +85,8 @@ class WordEncoder:
             # Known words begin with no space, so only texts with these need the exact, slower way.
             parted = [words if no_words.isdisjoint(words[1:]) else BEFORE_WORD.split(text) for words, text in zip(parted, texts)]
             new = set().union(*[words[1:] for words in parted]).difference(self.known)
-        self.known.update(self.fresh_words(list(new)))
+        self.known.update((word, self.older[word]) for word in new.intersection(self.older))
+        self.known.update(self.fresh_words(list(new.difference(self.known))))
         firsts = list({words[0] for words in parted})
         first_ids = dict(zip(firsts, self.fresh(firsts)))
         ids = [first_ids[words[0]] + b"".join(map(self.known.__getitem__, words[1:])) for words in parted]
@@ -92,7 +94,7 @@ class WordEncoder:
             if len(word) > LONGEST_WORD:
                 del self.known[word]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         return ids
 
     def encode(self, text: str) -> bytes:
