@@ -174,3 +174,11 @@ def test_texts_encoded_together_have_their_own_ids(tokenizers_dir):
                 whole = words.tokenizer.encode_batch_fast(own, add_special_tokens=False)
                 for text, ids, expected in zip(own, encoder.encode_all(own), whole):
                     assert np.frombuffer(ids, "<u4").tolist() == expected.ids, (name, text)
+
+
+def test_forgotten_and_remembered_words_have_the_same_ids(tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
+    encoder = tokens.WordEncoder(f"{tokenizers_dir}/byte_bpe_50k.json")
+    for text in ("the one two three four", "the five two", "the one six seven eight", "two three the nine") * 2:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.known) + len(encoder.older) < 13
