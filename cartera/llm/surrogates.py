@@ -39,6 +39,9 @@ _SYLLABLES = {
     "cyrillic": ("ба бе би бо ва ве ви во га го да де ди до ка ке ки ко ла ле ли ло ма ме ми мо на не ни но па пе ра ре ри ро са се си со та те ти то", {"his_name": "н", "her_name": "на", "surname": "ко"}),
 }
 
+#: Attempts in which an invented number has as many digits as the real one.
+SAME_FORM = 4
+
 
 def _pattern() -> str:
     """All kinds as one pattern, group k being the k-th kind."""
@@ -70,7 +73,13 @@ def found_values(text: Column) -> Column:
 
 
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """An invented value like ``value``; another one for each attempt."""
+    """An invented value like ``value``; another one for each attempt.
+
+    E-mail addresses and names get longer with each attempt. Numbers keep their form for
+    ``SAME_FORM`` attempts, then get longer too, and network addresses become those of version 6. So
+    there are ever more surrogates to choose from, however many values share a form.
+    """
+    longer = F.greatest(attempt - SAME_FORM + 1, F.lit(0))
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, value, attempt.cast("string")), 512)
     number = lambda i: F.conv(F.substring(digest, F.pmod(i * 2, F.lit(126)).cast("int") + 1, F.lit(3)), 16, 10).cast("int")
     pick = lambda letters, i: F.substring(F.lit(letters), F.pmod(number(i), F.lit(len(letters))) + 1, F.lit(1))
@@ -80,21 +89,23 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     )
     shaped = lambda v, low="abcdefghijklmnopqrstuvwxyz": F.array_join(F.transform(F.regexp_extract_all(v, F.lit("(?s)."), F.lit(0)), alike(low, low.upper())), "")
     octets = F.concat_ws(".", (F.pmod(number(F.lit(0)), F.lit(223)) + 1), *[F.pmod(number(F.lit(k)), F.lit(256)) for k in (2, 4, 6)])
+    octets = F.when(longer == 0, octets).otherwise(F.concat(F.lit("2001:db8"), F.regexp_replace(F.substring(digest, 1, 24), "(.{4})", ":$1")))
     prefix = F.regexp_extract(value, r"^(\+[0-9]{1,3}(?=[ .(-])|AKIA|gh[pousr]_|sk-|[A-Z]{2}(?=[0-9]{2} ?[0-9A-Z]{4}))", 1)
     rest = F.substring(value, F.length(prefix) + 1, F.length(value))
 
     def name(script: str) -> Column:
         parts, endings = _SYLLABLES[script]
         syllables = F.array(*[F.lit(s) for s in parts.split()])
-        made = F.concat(*[F.element_at(syllables, F.pmod(number(F.lit(k)), F.size(syllables)) + 1) for k in (0, 2, 4, 6)], F.coalesce(*[F.when(kind == k, e) for k, e in endings.items()]))
+        body = F.transform(F.sequence(F.lit(0), attempt + 3), lambda k: F.element_at(syllables, F.pmod(number(k * 2), F.size(syllables)) + 1))
+        made = F.concat(F.array_join(body, ""), F.coalesce(*[F.when(kind == k, e) for k, e in endings.items()]))
         return F.when((F.length(value) > 1) & (value == F.upper(value)), F.upper(made)).otherwise(F.initcap(made))
 
     return (
-        F.when(kind == "email", F.concat(shaped(F.substring_index(value, "@", 1)), F.lit("@"), shaped(F.regexp_extract(value, r"@(.*)\.[^.]*$", 1)), F.lit(".example")))
+        F.when(kind == "email", F.concat(shaped(F.concat(F.substring_index(value, "@", 1), F.repeat(F.lit("x"), attempt), F.regexp_extract(value, r"(@.*)\.[^.]*$", 1))), F.lit(".example")))
         .when(kind == "address", octets)
         .when(kind.isin("his_name", "her_name", "surname"), F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
-        .when((kind == "secret") & value.rlike("^[0-9a-fA-F]+$"), shaped(value, "abcdef"))
-        .otherwise(F.concat(prefix, shaped(rest)))
+        .when((kind == "secret") & value.rlike("^[0-9a-fA-F]+$"), shaped(F.concat(value, F.repeat(F.lit("0"), longer)), "abcdef"))
+        .otherwise(F.concat(prefix, shaped(F.concat(rest, F.repeat(F.lit("0"), longer)))))
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from ipaddress import ip_address
 
 from pyspark.sql import functions as F
 
@@ -93,6 +94,23 @@ def test_surrogates_stay_distinct(spark):
     assert not {r.surrogate for r in table} & {r.value for r in table}
 
 
+def test_many_values_of_a_short_form_get_surrogates(spark):
+    letter = lambda n: F.char(F.lit(97) + F.pmod(n.cast("int"), F.lit(26)))
+    n = F.col("id")
+    addresses = spark.range(1_000).select(F.lit("email").alias("kind"), F.concat(letter(n), F.lit("@"), letter(n / 26), F.lit("."), letter(n / 676), F.lit("om")).alias("value"))
+    numbers = spark.range(100).select(F.lit("social").alias("kind"), F.format_string("%02d", "id").alias("value"))
+    table = surrogates.surrogate_table(addresses.union(numbers), "key").collect()
+    assert len({r.value for r in table}) == len({r.surrogate for r in table}) == len(table) == 1_100
+    assert not {r.surrogate for r in table} & {r.value for r in table}
+    assert all(re.fullmatch(r"[a-z]+@[a-z]\.example|\d{3,}", r.surrogate) for r in table)
+
+
+def test_late_attempts_give_network_addresses_too(spark):
+    tried = spark.range(40).select(surrogates.surrogate(F.lit("address"), F.lit("10.1.2.3"), F.col("id").cast("int"), "key").alias("s"))
+    found = {str(ip_address(r.s)) for r in tried.collect()}
+    assert len(found) == 40 and any(":" in s for s in found) and any("." in s for s in found)
+
+
 def test_classifier_on_held_out_documents(spark):
     good = [" ".join(f"w{(i * 7 + k * k) % 97}" for k in range(80)) for i in range(120)]
     bad = ["same same same " * 30, "### $$$ " * 40]
