@@ -4,18 +4,35 @@ A replacement follows from a key and the value alone, so a value has the same on
 document, and looks like it: digits stay digits, letters keep their case and script, given names
 their gender. Replacements are checked over the whole corpus: no two values share
 one, and none is a value that occurs.
+
+People are recognised by a title. Each word of such a name is then replaced wherever it
+stands capitalised in the same document, so that a text still tells who is who.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartera.llm.texts import settled, whole_text
-
-_HE = r"Mr|Sir|Herr|Herrn|Señor|Monsieur|г-н|господин"
-_SHE = r"Mrs|Ms|Miss|Madam|Frau|Señora|Señorita|Madame|Mme|г-жа|госпожа"
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+from cartera.llm.texts import once, settled, whole_text
+
+_HE = "Mr|Mister|Sir|Herr|Herrn|Señor|Sr|Monsieur|Signor|г-н|господин"
+_SHE = "Mrs|Ms|Miss|Madam|Frau|Señora|Señorita|Sra|Srta|Madame|Mme|Mlle|Mademoiselle|Signora|г-жа|госпожа"
+_TITLE = f"{_HE}|{_SHE}|Mx|Dr|Dra|Doctor|Doktor|Docteur|Doctora|Prof|Professor|Professorin|Professeur|Profesor|Profesora|Rev|Reverend|Judge|Senator|Captain|Capt|Lt|Sgt|доктор|профессор"
+_PARTICLE = "(?:(?:von|vom|van|der|den|de|del|la|las|los|du|des|di|da|dos|zu|zur|ter|bin|ibn|al)[ \u00a0]|d['’]|al-)"
+#: Capitalised words that follow a name or an initial without being part of it.
+_NO_NAME = (
+    "The|This|That|An|He|She|It|They|We|You|His|Her|In|On|At|And|But|Then|When|Is|Was|Has|Der|Die|Das|Den|Dem|Ein|Eine|Er|Sie|Es|Wir|Ich|Ihr|Ihre|Ihnen|Im|Am|Und|Aber|"
+    "El|La|Los|Las|Un|Una|En|Pero|Le|Les|Une|Il|Elle|Ils|Nous|Vous|Dans|Mais|Он|Она|Они|Мы|Вы|Вам|Это|Но|На|По"
+)
+_INITIALS = r"(?:\p{Lu}\.[ \u00a0]?){0,8}"
+_WORD = r"(?<![\p{L}\p{M}])\p{Lu}(?:[\p{L}\p{M}]|['’](?!s(?!\p{L}))\p{L})++"
+_NAME = rf"(?!(?:{_TITLE}|{_NO_NAME})(?!\p{{L}})){_WORD}"
+_INITIALS_AND_WORD = rf"(?<![\p{{L}}\p{{M}}]){_INITIALS}{_WORD}"
+#: A person: titles, then initials, names and particles.
+_PERSON = rf"(?<![\p{{L}}\p{{N}}])(?=[{''.join(sorted({t[0] for t in _TITLE.split('|')}))}])(?:(?:{_TITLE})(?:\.\s{{0,2}}|\s{{1,2}})){{1,8}}(?:{_PARTICLE}{{0,3}}(?:{_NAME}|\p{{Lu}}(?:\.|(?=[ \u00a0])))[ \u00a0-]?){{1,16}}"
 
 #: Kind -> pattern. Where several fit at one place, the first wins.
 KINDS = {
@@ -26,17 +43,18 @@ KINDS = {
     "phone": r"(?<![0-9+])(?:\+?[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[3-6][0-9]{3}([ -])[0-9]{4}\g[0-9]{4}\g[0-9]{4})(?![0-9])",
-    "his_name": rf"(?=\p{{Lu}})(?<=\b(?:{_HE})\.? ){_NAME}(?= \p{{Lu}}\p{{L}})",
-    "her_name": rf"(?=\p{{Lu}})(?<=\b(?:{_SHE})\.? ){_NAME}(?= \p{{Lu}}\p{{L}})",
-    "surname": rf"(?=\p{{Lu}})(?<=\b(?:{_HE}|{_SHE})\.? (?:\p{{Lu}}[\p{{L}}'’-]{{1,30}} )?){_NAME}",
 }
-#: Every text with a value of some kind has one of these.
-_HINT = rf"[@0-9]|AKIA|gh[pousr]_|sk-|\b(?=[HFMSгА-Я])(?:{_HE}|{_SHE})\b"
+#: Every text with a value of some kind or a person has one of these.
+_HINT = rf"[@0-9]|AKIA|gh[pousr]_|sk-|{_PERSON}"
 
+#: Kinds of names; the last is for given names after a title of either gender.
+NAME_KINDS = ("his_name", "her_name", "surname", "given_name")
+#: Initials are exchanged within these, and invented names begin accordingly.
+_ALPHABETS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", "ÁÀÂÄÅÇČÉÈÊËÍÎÑÓÔÖØŁŚŠÚÜŽ")
 #: Beginnings, and endings by gender, of invented names.
 _SYLLABLES = {
-    "latin": ("ba be bi bo da de di do fa fe ga go ka ke ki ko la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa se si so ta te ti to va ve vi vo", {"his_name": "n", "her_name": "na", "surname": "r"}),
-    "cyrillic": ("ба бе би бо ва ве ви во га го да де ди до ка ке ки ко ла ле ли ло ма ме ми мо на не ни но па пе ра ре ри ро са се си со та те ти то", {"his_name": "н", "her_name": "на", "surname": "ко"}),
+    "latin": ("ba be bi bo da de di do fa fe ga go ka ke ki ko la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa se si so ta te ti to va ve vi vo", {"his_name": "n", "her_name": "na", "surname": "r", "given_name": "l"}),
+    "cyrillic": ("ба бе би бо ва ве ви во га го да де ди до ка ке ки ко ла ле ли ло ма ме ми мо на не ни но па пе ра ре ри ро са се си со та те ти то", {"his_name": "н", "her_name": "на", "surname": "ко", "given_name": "л"}),
 }
 
 #: Attempts in which an invented number has as many digits as the real one.
@@ -72,6 +90,36 @@ def found_values(text: Column) -> Column:
     return F.transform(zipped, lambda x: F.struct(kind(x).alias("kind"), F.concat(*[x[k] for k in by_kind]).alias("value")))
 
 
+def found_names(text: Column) -> Column:
+    """The names of people in a text, each once: an array of (kind, value), values in small letters."""
+    later = r"(?=.*[ \u00a0.]\p{Lu}[\p{L}'’])"
+    named = lambda kind, person, pattern: F.transform(F.regexp_extract_all(person, F.lit(pattern), F.lit(0)), lambda w: F.struct(kind.alias("kind"), F.lower(w).alias("value")))
+    titled = lambda person, titles: person.rlike(rf"(?<!\p{{L}})(?:{titles})(?!\p{{L}})")
+    given = lambda person: F.when(titled(person, _HE), "his_name").when(titled(person, _SHE), "her_name").otherwise("given_name")
+    people = F.regexp_extract_all(text, F.lit(_PERSON), F.lit(0))
+    return F.array_distinct(F.flatten(F.transform(people, lambda p: F.concat(named(given(p), p, _NAME + later), named(F.lit("surname"), p, _NAME + later.replace("?=", "?!"))))))
+
+
+def _other_initials(letters: Column, key: str) -> Column:
+    """Capital letters exchanged for others, which the key decides."""
+    mixed = [sorted(letters, key=lambda c: sha256(f"{key}\n{c}".encode()).digest()) for letters in _ALPHABETS]
+    return F.translate(letters, "".join(_ALPHABETS), "".join("".join(m) for m in mixed))
+
+
+def _renamed(text: Column, names: Column, key: str) -> Column:
+    """A text in pieces (before, word, hits), the words being those that ``names`` may replace."""
+    pattern = F.lit(_INITIALS_AND_WORD)
+
+    def new(found: Column) -> Column:
+        word = F.regexp_extract(found, f"^{_INITIALS}(.*)$", 1)
+        other = once(F.lower(word), lambda w: F.coalesce(F.try_element_at(names, w), F.concat(F.try_element_at(names, F.regexp_extract(w, "^(.*)s$", 1)), F.lit("s"))))
+        written = lambda o: F.when(word == F.upper(word), F.upper(o)).otherwise(F.initcap(o))
+        initials = _other_initials(F.regexp_extract(found, f"^({_INITIALS})", 1), key)
+        return once(other, lambda o: F.when(o.isNull(), F.struct(found.alias("word"), F.lit(0).alias("hits"))).otherwise(F.struct(F.concat(initials, written(o)).alias("word"), F.lit(1).alias("hits"))))
+
+    return F.zip_with(F.split(text, pattern, -1), F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), new), lambda a, b: F.struct(a.alias("before"), F.coalesce(b["word"], F.lit("")).alias("word"), F.coalesce(b["hits"], F.lit(0)).alias("hits")))
+
+
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """An invented value like ``value``; another one for each attempt.
 
@@ -96,30 +144,42 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     def name(script: str) -> Column:
         parts, endings = _SYLLABLES[script]
         syllables = F.array(*[F.lit(s) for s in parts.split()])
-        body = F.transform(F.sequence(F.lit(0), attempt + 3), lambda k: F.element_at(syllables, F.pmod(number(k * 2), F.size(syllables)) + 1))
-        made = F.concat(F.array_join(body, ""), F.coalesce(*[F.when(kind == k, e) for k, e in endings.items()]))
-        return F.when((F.length(value) > 1) & (value == F.upper(value)), F.upper(made)).otherwise(F.initcap(made))
+        first = F.concat(F.lower(_other_initials(F.upper(F.substring(value, 1, 1)), key)), pick("aeio" if script == "latin" else "аеио", F.lit(0)))
+        body = F.transform(F.sequence(F.lit(1), attempt + 3), lambda k: F.element_at(syllables, F.pmod(number(k * 2), F.size(syllables)) + 1))
+        return F.concat(first, F.array_join(body, ""), F.coalesce(*[F.when(kind == k, e) for k, e in endings.items()]))
 
     return (
         F.when(kind == "email", F.concat(shaped(F.concat(F.substring_index(value, "@", 1), F.repeat(F.lit("x"), attempt), F.regexp_extract(value, r"(@.*)\.[^.]*$", 1))), F.lit(".example")))
         .when(kind == "address", octets)
-        .when(kind.isin("his_name", "her_name", "surname"), F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
+        .when(kind.isin(*NAME_KINDS), F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
         .when((kind == "secret") & value.rlike("^[0-9a-fA-F]+$"), shaped(F.concat(value, F.repeat(F.lit("0"), longer)), "abcdef"))
         .otherwise(F.concat(prefix, shaped(F.concat(rest, F.repeat(F.lit("0"), longer)))))
     )
 
 
+def _family(kind: Column) -> Column:
+    """The kind; all kinds of names are one."""
+    return F.when(kind.isin(*NAME_KINDS), "name").otherwise(kind)
+
+
+def _with_one_kind(values: DataFrame) -> DataFrame:
+    """(kind, value), each once; a name that is used as several kinds has the most frequent one, and a gender if it is known."""
+    uses = values.groupBy(_family(F.col("kind")).alias("family"), "value", "kind").count()
+    best = F.max_by("kind", F.struct(F.col("kind") != "given_name", "count", "kind"))
+    return uses.groupBy("family", "value").agg(best.alias("kind")).select("kind", "value")
+
+
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     """(kind, value, surrogate) for distinct values, with all surrogates of a kind distinct and none of them a value.
 
     Whoever loses a surrogate to a smaller value, or would get one that occurs, tries again.
     """
-    real = values.select(F.col("kind").alias("k"), F.col("value").alias("taken"))
+    real = values.select(_family(F.col("kind")).alias("k"), F.col("value").alias("taken"))
     done, open_values, attempt = None, values, 0
     while True:
         tried = open_values.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.lit(attempt), key))
-        used = real if done is None else real.union(done.select("kind", "surrogate"))
-        free = tried.join(used, (F.col("kind") == F.col("k")) & (F.col("surrogate") == F.col("taken")), "left_anti")
+        used = real if done is None else real.union(done.select(_family(F.col("kind")), "surrogate"))
+        free = tried.join(used, (_family(F.col("kind")) == F.col("k")) & (F.col("surrogate") == F.col("taken")), "left_anti")
         won = free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")).select("kind", "value", "surrogate")
         done = settled(won if done is None else done.union(won))
         open_values = open_values.join(done, ["kind", "value"], "left_anti")
@@ -140,14 +200,22 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     hinted = own.where(hint)
     # Rows equal in id and text have the same values, so they can share a key.
     doc = F.struct("doc_id", F.xxhash64("text").alias("text"))
-    found = hinted.select(doc.alias("doc"), F.posexplode(found_values(F.col("text"))).alias("at", "v"))
+    found = hinted.select(doc.alias("doc"), F.posexplode(F.concat(found_values(F.col("text")), found_names(F.col("text")))).alias("at", "v"))
     places = settled(found.select("doc", "at", "v.kind", "v.value").distinct())
-    table = surrogate_table(places.select("kind", "value").distinct(), key)
-    new = places.join(table, ["kind", "value"]).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
+    table = surrogate_table(_with_one_kind(places), key).select(_family(F.col("kind")).alias("family"), "value", "surrogate")
+    name = F.col("family") == "name"
+    new = places.withColumn("family", _family(F.col("kind"))).join(table, ["family", "value"]).groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.when(~name, F.struct("at", "surrogate")))).alias("new"),
+        F.map_from_entries(F.collect_set(F.when(name, F.struct("value", "surrogate")))).alias("names"),
+    )
 
     # Only texts that may hold a value are shuffled.
     changed = hinted.withColumn("own", doc).join(new, F.col("own").eqNullSafe(F.col("doc")), "left")
     between = F.split("text", _pattern(), -1)
-    rebuilt = F.array_join(F.flatten(F.zip_with(between, F.col("new.surrogate"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = changed.select("doc_id", F.when(F.col("new").isNull(), F.col("text")).otherwise(rebuilt).alias("text"), F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced"))
+    rebuilt = lambda parts: F.array_join(F.flatten(F.zip_with(parts, F.col("new.surrogate"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    changed = changed.withColumn("parts", F.when(F.size("names") > 0, F.transform(between, lambda part: _renamed(part, F.col("names"), key))))
+    renamed = F.transform("parts", lambda pieces: F.array_join(F.flatten(F.transform(pieces, lambda p: F.array(p["before"], p["word"]))), ""))
+    hits = F.aggregate(F.flatten("parts"), F.lit(0), lambda n, p: n + p["hits"])
+    text = F.when(F.col("new").isNull(), F.col("text")).when(F.col("parts").isNull(), rebuilt(between)).otherwise(rebuilt(renamed))
+    changed = changed.select("doc_id", text.alias("text"), (F.coalesce(F.size("new"), F.lit(0)) + F.coalesce(hits, F.lit(0))).alias("n_replaced"))
     return changed.union(own.where(~hint).select("doc_id", "text", F.lit(0).alias("n_replaced")))

@@ -94,6 +94,31 @@ def test_surrogates_stay_distinct(spark):
     assert not {r.surrogate for r in table} & {r.value for r in table}
 
 
+def test_names_are_replaced_in_the_whole_document(spark):
+    texts = {
+        1: "Mr John Smith came. Smith said that John left; SMITH's car and J. Smith stayed. The Smithsonian too.",
+        2: "Mr. J. Smith met Dr Anna Weber and Mr John Paul Smith. Anna-Lena saw Webers Haus.",
+        3: "Herr K. Das Haus. Prof. Dr. Ludwig van Kampen rief an. Das war Kampen.",
+        4: "Smith without a title, and a Weber.",
+    }
+    rows = surrogates.with_surrogates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "key").collect()
+    found = {r.doc_id: r.text for r in rows}
+    one = re.fullmatch(r"Mr (\w+n) (\w+r) came\. (\w+) said that (\w+) left; (\w+)'s car and (\w)\. (\w+) stayed\. The Smithsonian too\.", found[1])
+    assert one and one[2] == one[3] == one[7] == one[5].capitalize() and one[5].isupper() and one[1] == one[4] and one[1][0] == one[6]
+    two = re.fullmatch(r"Mr\. (\w)\. (\w+) met Dr (\w+) (\w+) and Mr (\w+) (\w+) (\w+)\. (\w+)-Lena saw (\w+)s Haus\.", found[2])
+    assert two and two[2] == two[7] == one[2] and two[5] == one[1] and two[1] == one[6] and two[8] == two[3] and two[9] == two[4]
+    three = re.fullmatch(r"Herr K\. Das Haus\. Prof\. Dr\. (\w+) van (\w+) rief an\. Das war (\w+)\.", found[3])
+    assert three and three[2] == three[3]
+    assert not re.search("John|Paul|Smith\\b|SMITH|Anna|Weber|Ludwig|Kampen", found[1] + found[2] + found[3])
+    assert found[4] == texts[4] and {r.doc_id: r.n_replaced for r in rows} == {1: 6, 2: 8, 3: 3, 4: 0}
+
+
+def test_long_runs_of_capitals_are_read(spark):
+    texts = ["Mr " + "Bob " * 50_000, "Mr " + "A. " * 50_000 + "Bob", "Dr. " * 50_000 + "Bob", "Mr " + "B" * 200_000]
+    found = surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()
+    assert {r.doc_id: r.n_replaced for r in found} == {0: 50_000, 1: 0, 2: 1, 3: 1}
+
+
 def test_many_values_of_a_short_form_get_surrogates(spark):
     letter = lambda n: F.char(F.lit(97) + F.pmod(n.cast("int"), F.lit(26)))
     n = F.col("id")
