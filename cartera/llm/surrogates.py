@@ -34,13 +34,29 @@ _INITIALS_AND_WORD = rf"(?<![\p{{L}}\p{{M}}]){_INITIALS}{_WORD}"
 #: A person: titles, then initials, names and particles.
 _PERSON = rf"(?<![\p{{L}}\p{{N}}])(?=[{''.join(sorted({t[0] for t in _TITLE.split('|')}))}])(?:(?:{_TITLE})(?:\.\s{{0,2}}|\s{{1,2}})){{1,8}}(?:{_PARTICLE}{{0,3}}(?:{_NAME}|\p{{Lu}}(?:\.|(?=[ \u00a0])))[ \u00a0-]?){{1,16}}"
 
+_ALONE, _ENDS = r"(?<![\p{L}0-9+]|[0-9][.,:/-])", r"(?![\p{L}0-9]|[.,:/-][0-9])"
+_PHONES = (
+    # +1 (555) 555-1234, (030) 1234567, 8 (495) 123-45-67
+    r"(?<![0-9+])(?:\+?[0-9]{1,3}[ .-]?)?\([0-9]{2,5}\)[ .-]?(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]{3,4}[ .-]?[0-9]{3,4})(?![0-9])",
+    # +33 6 12 34 56 78, +44 (0)20 7946 0958
+    r"(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?\(0\))?(?:[ .-]?[0-9])?(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])",
+    # 212-555-0142, 555.123.4567, 1-212-555-0142
+    rf"{_ALONE}(?:1[ .-])?[0-9]{{3}}(?:-[0-9]{{3}}-|\.[0-9]{{3}}\.| [0-9]{{3}} )[0-9]{{4}}{_ENDS}",
+    # 06 12 34 56 78
+    rf"{_ALONE}0[1-9](?:(?: [0-9]{{2}}){{4}}|(?:\.[0-9]{{2}}){{4}}|(?:-[0-9]{{2}}){{4}}){_ENDS}",
+    # 030 1234567, 0171/1234567, 020 7946 0958, 044 668 18 00, 089 12 34 56
+    rf"{_ALONE}0[1-9][0-9]{{1,3}}(?: ?[/-] ?| )(?:[0-9]{{3,4}}[ -]?[0-9]{{3,4}}|[0-9]{{3}}(?: [0-9]{{2}}){{2}}|[0-9]{{2}}(?: [0-9]{{2}}){{2,3}}){_ENDS}",
+    # 612 34 56 78, 8 495 123-45-67
+    rf"{_ALONE}(?:[679][0-9]{{2}}(?: [0-9]{{2}}){{3}}|8[ -][0-9]{{3}}[ -][0-9]{{3}}-[0-9]{{2}}-[0-9]{{2}}){_ENDS}",
+)
+
 #: Kind -> pattern. Where several fit at one place, the first wins.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": r"(?<![A-Za-z0-9])(?:(?=[a-f]*[0-9])[0-9a-f]{32,}|(?=[A-F]*[0-9])[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9]{20,})(?![A-Za-z0-9])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![A-Za-z0-9])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
-    "phone": r"(?<![0-9+])(?:\+?[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])",
+    "phone": "|".join(_PHONES),
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[3-6][0-9]{3}([ -])[0-9]{4}\g[0-9]{4}\g[0-9]{4})(?![0-9])",
 }

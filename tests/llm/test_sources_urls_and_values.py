@@ -94,6 +94,22 @@ def test_surrogates_stay_distinct(spark):
     assert not {r.surrogate for r in table} & {r.value for r in table}
 
 
+def test_phone_numbers_of_many_forms_are_replaced(spark):
+    phones = (
+        "212-555-0142", "555.123.4567", "212 555 0142", "1-212-555-0142", "(212) 555-0142", "+1 (555) 555-1234", "030 1234567", "0171/1234567", "020 7946 0958", "044 668 18 00", "089 12 34 56",
+        "06 12 34 56 78", "06.12.34.56.78", "612 34 56 78", "+33 6 12 34 56 78", "+44 (0)20 7946 0958", "+49 30 1234567", "8 (495) 123-45-67", "8 495 123-45-67",
+    )
+    others = (
+        "2024-05-06", "01.02.2024", "01.02.2024 10:30", "05/06/2024", "2024-05-06 10:30:00", "01-02-2024", "06 05 2024", "1.2.3", "10.15.7", "2.10.0-12", "3.141592653", "0.1234567", "12.50", "1,234,567.89",
+        "1 234 567", "100 200 300", "12 345 678.90", "1.234.567,89", "1999-2004", "10:30-12:45", "978-3-16-148410-0", "555.123.4567.8",
+    )
+    rows = [(i, f"See {v}, or {v}.") for i, v in enumerate(phones + others)]
+    found = {r.doc_id: r.text for r in surrogates.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    shape = lambda text: re.sub("[0-9]", "9", text)
+    assert [v for i, v in enumerate(phones) if v in found[i] or shape(found[i]) != shape(rows[i][1])] == []
+    assert [found[i] for i, text in rows[len(phones) :] if found[i] != text] == []
+
+
 def test_names_are_replaced_in_the_whole_document(spark):
     texts = {
         1: "Mr John Smith came. Smith said that John left; SMITH's car and J. Smith stayed. The Smithsonian too.",
