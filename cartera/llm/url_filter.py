@@ -24,6 +24,9 @@ FILTER_BLOCKS = 1 << 20
 #: Bits that an address sets in its block.
 FILTER_BITS = 4
 
+#: Parameters that tell where a visitor came from, not which page is meant.
+TRACKING = r"(?i)^(utm(_[^=]*)?|gclid|dclid|fbclid|msclkid|yclid|igshid|mc_[ce]id)(=|$)"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -38,10 +41,17 @@ def path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def query(url: Column) -> Column:
+    """The parameters in order of their text, without those for tracking, after a ``?``; empty without any."""
+    found = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    kept = F.filter(F.split(found, "&"), lambda p: (p != "") & ~p.rlike(TRACKING))
+    return F.array_join(F.transform(F.sort_array(kept), lambda p, i: F.concat(F.when(i == 0, "?").otherwise("&"), p)), "")
+
+
 def canonical(url: Column) -> Column:
-    """Host without ``www.`` or ``m.`` and path without a closing ``/`` or ``.html``:
+    """Host without ``www.`` or ``m.``, path without a closing ``/`` or ``.html``, and query:
     the same page under its usual spellings. Empty for a text that is no address."""
-    return F.concat(F.regexp_replace(host(url), r"^(www|m)\.", ""), F.regexp_replace(path(url), r"(/|\.html)$", ""))
+    return F.concat(F.regexp_replace(host(url), r"^(www|m)\.", ""), F.regexp_replace(path(url), r"(/|\.html)$", ""), query(url))
 
 
 def rule_for(host: Column, path: Column, rules=RULES, of=lambda rule: rule[1] + rule[2]) -> Column:

@@ -68,6 +68,13 @@ def test_url_rules_and_list(spark):
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, listed).collect()} == {i: u[1:] for i, u in urls.items()}
 
 
+def test_a_listed_query_blocks_only_its_page(spark):
+    urls = ["http://site.com/watch?v=1&t=2", "http://m.site.com/watch/?utm_source=x&t=2&v=1#top", "http://site.com/watch?v=2&t=2", "http://site.com/watch", "http://site.com/watch?v=1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    listed = spark.createDataFrame([("https://www.site.com/watch?t=2&v=1",)], "url string")
+    assert {r.page_id for r in url_filter.judge_urls(pages, listed).collect() if r.listed} == {0, 1}
+
+
 def test_filter_passes_everything_listed(spark):
     addresses = spark.range(20_000).select(F.concat(F.lit("host/"), F.col("id")).alias("url"))
     pages = addresses.select(F.monotonically_increasing_id().alias("page_id"), F.concat(F.lit("http://"), "url").alias("url"))
