@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cartera.functions.dates import resolve_as_of
-from cartera.plans import collections, portfolio
+from cartera.plans import collections, delinquency, portfolio
 from cartera.sources.tables import Tables
 
 
@@ -39,3 +39,9 @@ def collections_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date |
     """Unpaid balances of upcoming installments per tenant, development and due month."""
     t = Tables(spark, tables_dir)
     return collections.collections_forecast(t.venta, t.tabla_pagos, t.unidades, t.desarrollo, resolve_as_of(as_of))
+
+
+def aging_roll_rates(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per tenant and month, how many sales went from each aging bucket to each other."""
+    t = Tables(spark, tables_dir)
+    return delinquency.aging_roll_rates(t.venta, t.tabla_pagos, t.ingreso, resolve_as_of(as_of))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.dates import resolve_as_of
 from cartera.operators import filters, summaries
-from cartera.plans import collections
+from cartera.plans import collections, ledger
 from cartera.plans.statement import collected_this_month as collected
 from cartera.sources.schemas import SALE_KEY
 from cartera.sources.tables import Tables
@@ -76,3 +76,15 @@ def promise_compliance(spark: SparkSession, tables_dir: str, as_of: dt.date | st
     """For every promise to pay, whether money arrived by the promised day."""
     t = Tables(spark, tables_dir)
     return collections.promise_compliance(t.seguimiento, t.ingreso, resolve_as_of(as_of))
+
+
+def receipt_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each approved receipt pays of each installment, oldest first; NULLs for money no installment takes."""
+    t = Tables(spark, tables_dir)
+    return ledger.receipt_allocation(t.ingreso, t.tabla_pagos)
+
+
+def sale_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every charge and payment of the reportable sales by date, with the balance owed after each day."""
+    t = Tables(spark, tables_dir)
+    return ledger.sale_ledger(t.venta, t.tabla_pagos, t.ingreso)

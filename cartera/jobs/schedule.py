@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.dates import resolve_as_of
 from cartera.operators import filters, summaries
-from cartera.plans import arrears
+from cartera.plans import arrears, delinquency
 from cartera.plans.statement import promise_if_overdue as show_promise_if_overdue
 from cartera.sources.schemas import SALE_KEY
 from cartera.sources.tables import Tables
@@ -109,3 +109,9 @@ def promise_if_overdue(spark: SparkSession, tables_dir: str, as_of: dt.date | st
         *SALE_KEY,
         show_promise_if_overdue(F.col("dias_atrasado"), F.col("fecha_promesa")).alias("fecha_promesa"),
     )
+
+
+def missed_payment_streaks(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per reportable sale, its longest and its current run of unpaid installments."""
+    t = Tables(spark, tables_dir)
+    return delinquency.missed_payment_streaks(t.venta, t.tabla_pagos, resolve_as_of(as_of))

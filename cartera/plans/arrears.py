@@ -12,12 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartera.functions.dates import days_past_due
+from cartera.functions.dates import date_of, days_past_due
 from cartera.operators.filters import reportable, settled
-from cartera.operators.summaries import schedule_summary, total_required
+from cartera.operators.summaries import SUM_TYPE, next_installment_order, schedule_summary, total_required
 from cartera.sources.schemas import SALE_KEY
 
 ARREARS_COLUMNS = (
@@ -52,6 +52,56 @@ def sale_arrears(sales: DataFrame, schedule: DataFrame, as_of: dt.date) -> DataF
     return sale_schedule_figures(sales, schedule, as_of).select(*ARREARS_COLUMNS)
 
 
+def sale_arrears_between(sales: DataFrame, schedule: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The rows of :func:`sale_arrears` for every day from ``first`` to ``last``, with ``as_of``.
+
+    The schedule is read once. A sale's figures only change on the day after an installment falls
+    due, so they are computed for each such stretch of days and then repeated for its days.
+    Installments due before the range, and those due after it, are each summed up beforehand.
+    """
+    due = date_of("fecha_pago")
+    unpaid = (F.col("saldo_pago_total") != 0) & F.col("fecha_pago").isNotNull()
+    before = first - dt.timedelta(days=1)
+    # The last day of the range on which an installment isn't late yet; paid ones never are.
+    until = F.when(unpaid, F.least(F.greatest(due, F.lit(before)), F.lit(last))).otherwise(F.lit(last))
+    steps = schedule.groupBy(*SALE_KEY, until.alias("hasta")).agg(
+        F.min(F.when(unpaid, due)).alias("vence"),
+        F.sum(F.when(unpaid, F.col("saldo_pago_total"))).alias("saldo"),
+        F.sum(F.when(unpaid, F.col("pago_total"))).alias("pago"),
+        F.min(F.when(unpaid, F.col("numero_pago"))).alias("numero"),
+        F.min_by("saldo_pago_total", F.when(unpaid, next_installment_order())).alias("saldo_siguiente"),
+        F.lit(True).alias("programada"),
+    )
+    keys = reportable(sales).select(*SALE_KEY)
+    # An empty step at the end covers the days after a sale's last installment.
+    steps = steps.join(keys, list(SALE_KEY), "left_semi").unionByName(keys.withColumn("hasta", F.lit(last)), allowMissingColumns=True)
+
+    sale = Window.partitionBy(*SALE_KEY)
+    in_order = sale.orderBy("hasta", F.desc_nulls_last("programada"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    later = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    overdue = lambda c: F.when(F.max("programada").over(sale), F.coalesce(F.sum(c).over(earlier), F.lit(0))).cast(SUM_TYPE)
+    stretches = steps.select(
+        *SALE_KEY,
+        F.date_add(F.coalesce(F.lag("hasta").over(in_order), F.lit(before)), 1).alias("desde"),
+        "hasta",
+        F.min("vence").over(earlier).alias("primera_fecha_vencido"),
+        overdue("saldo").alias("acumulado_vencido"),
+        overdue("pago").alias("pago_vencido_total"),
+        F.col("vence").alias("fecha_proximo_pago"),
+        F.min("numero").over(later).alias("numero_pago"),
+        "saldo_siguiente",
+    ).where("desde <= hasta")
+    days = stretches.withColumn("as_of", F.explode(F.sequence("desde", "hasta")))
+    figures = days.withColumns(
+        {
+            "dias_atrasado": F.datediff("as_of", "primera_fecha_vencido"),
+            "total_requerido": total_required(F.col("acumulado_vencido"), F.col("saldo_siguiente")),
+        }
+    )
+    return figures.select("as_of", *ARREARS_COLUMNS)
+
+
 def schedule_figure(
     sales: DataFrame, schedule: DataFrame, as_of: dt.date, *columns: str
 ) -> DataFrame:
