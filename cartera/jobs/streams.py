@@ -1,7 +1,8 @@
 """Streaming jobs: per-sale tables kept current as receipts and log entries arrive.
 
 Each job streams the table's files, stores what every micro-batch says of each
-sale and returns the current table once every file present has been read. Progress
+sale, merges that into a table of one row per sale and returns it once every file
+present has been read. Progress
 lives in the checkpoint folder, so running the job again only reads new files.
 """
 
@@ -15,6 +16,7 @@ from cartera.sources.tables import table_path
 from cartera.streaming import receipts as facts
 from cartera.streaming.upserts import (
     current_table,
+    merge_batches,
     run_upsert_stream,
     stream_source,
 )
@@ -38,6 +40,7 @@ def _run(
     query = run_upsert_stream(source, reduce, out, ck)
     query.awaitTermination()
     schema = reduce(spark.createDataFrame([], SCHEMAS[table])).schema
+    merge_batches(spark, out, schema, combine)
     return current_table(spark, out, schema, combine)
 
 

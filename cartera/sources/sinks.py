@@ -7,11 +7,14 @@ collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from cartera.sources.editions import current, new_edition, publish
+
 # CSV settings that keep text exact: NULL is written as \N and an empty string
 # as "", so the two stay distinct; blanks around values are kept. In text, a
 # backslash is written twice and a line break as \n or \r, so a row is one line
@@ -76,13 +79,46 @@ def snapshot_schema(schema: StructType) -> StructType:
 def write_snapshot(df: DataFrame, path: str, as_of: dt.date) -> None:
     """Store ``df`` as the ``as_of`` slice of a snapshot table.
 
-    The table is a folder for each date. Only this date's is replaced, also by a
-    result without rows, so a rerun neither repeats nor keeps old rows.
+    Only this date's rows are replaced, also by a result without rows, so a rerun neither repeats
+    nor keeps old rows. Readers see the earlier slice until the new one is complete.
+    """
+    slice_folder = f"{new_edition()}/{SNAPSHOT_COLUMN}={as_of.isoformat()}"
+    df.write.parquet(f"{path}/{slice_folder}")
+    publish(df.sparkSession, path, {as_of.isoformat(): slice_folder})
+
+
+def write_snapshots(df: DataFrame, path: str, days: Sequence[dt.date]) -> None:
+    """Store the rows of several dates, told apart by ``as_of``, as these dates' slices.
+
+    All of them appear together, and other dates stay as they are. A date without rows gets an
+    empty slice.
     """
-    df.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_COLUMN}={as_of.isoformat()}")
+    edition = new_edition()
+    df.hint("rebalance", SNAPSHOT_COLUMN).write.partitionBy(SNAPSHOT_COLUMN).parquet(f"{path}/{edition}")
+    stored = df.sparkSession.read.schema(f"{SNAPSHOT_COLUMN} date").parquet(f"{path}/{edition}").distinct().collect()
+    filled = {r[0] for r in stored}
+    folder = lambda day: f"{edition}/{SNAPSHOT_COLUMN}={day.isoformat()}" if day in filled else None
+    publish(df.sparkSession, path, {day.isoformat(): folder(day) for day in days})
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The whole snapshot table, ``as_of`` first, with declared types."""
+def snapshot_dates(spark: SparkSession, path: str) -> list[dt.date]:
+    """The dates a snapshot table has slices of, also empty ones, in order."""
+    return sorted(map(dt.date.fromisoformat, current(spark, path)))
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The snapshot table or some of its dates, ``as_of`` first, with declared types.
+
+    A given date that was never stored raises a ``ValueError``.
+    """
+    slices = current(spark, path)
+    if days is not None:
+        missing = sorted(day.isoformat() for day in days if day.isoformat() not in slices)
+        if missing:
+            raise ValueError(f"{path} has no snapshot of {', '.join(missing)}")
+        slices = {day.isoformat(): slices[day.isoformat()] for day in days}
     full = snapshot_schema(schema)
-    return spark.read.schema(full).parquet(path).select(*full.fieldNames())
+    folders = [f"{path}/{folder}" for folder in slices.values() if folder]
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", f"{path}/_table/editions").parquet(*folders).select(*full.fieldNames())

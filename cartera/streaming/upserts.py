@@ -9,6 +9,8 @@ current table is what the folders give when combined:
 * a batch's folder is named by the stream and the batch, so one replayed after
   a failure replaces only itself;
 * a small batch writes only its own sales, whatever the size of the table;
+* :func:`merge_batches` brings what the batches say together into one row per
+  sale, so that reads don't slow down with the number of batches;
 * the stream's checkpoint records which files were read, so a restart resumes
   where it stopped.
 """
@@ -20,9 +22,14 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartera.session import location_tag
+from cartera.sources.editions import current, new_edition, publish
+
+# What the merged table is called among the pointers; the others are streams with their last merged batch.
+MERGED = "table"
 
 # Reduces rows to one row per sale: raw child rows, or per-sale rows to recombine.
 Reducer = Callable[[DataFrame], DataFrame]
@@ -79,15 +86,47 @@ def run_upsert_stream(
     return writer.start()
 
 
-def current_table(spark: SparkSession, path: str, schema: StructType, combine: Reducer) -> DataFrame:
-    """The per-sale table as it stands: no rows before the first batch.
+def _merged_and_later(spark: SparkSession, path: str, schema: StructType) -> tuple[dict[str, str | None], DataFrame, DataFrame]:
+    """What was merged, the merged rows, and the batches' rows that aren't all among them.
 
-    ``combine`` merges the rows that different batches hold of a sale.
+    A stream writes its batches one after the other, so all but its last one were complete when
+    they were merged. The last is read again, which changes nothing.
     """
+    merged = current(spark, path)
+    table = merged.pop(MERGED, None)
     try:
-        stored = spark.read.schema(schema).parquet(path)
+        batches = spark.read.schema(StructType([*schema.fields, StructField("batch", StringType())])).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        stored = spark.createDataFrame([], schema)
-    return combine(stored.select(*schema.fieldNames())).select(*schema.fieldNames())
+        batches = spark.createDataFrame([], StructType([*schema.fields, StructField("batch", StringType())]))
+    batches = batches.withColumns({"stream": F.substring_index("batch", "-", 1), "n": F.substring_index("batch", "-", -1).cast("long")})
+    for stream, last in merged.items():
+        batches = batches.where((F.col("stream") != stream) | (F.col("n") >= int(last)))
+    rows = spark.read.schema(schema).parquet(f"{path}/{table}") if table else spark.createDataFrame([], schema)
+    return merged, rows, batches
+
+
+def current_table(spark: SparkSession, path: str, schema: StructType, combine: Reducer) -> DataFrame:
+    """The per-sale table as it stands: no rows before the first batch.
+
+    ``combine`` merges the rows that different batches hold of a sale.
+    """
+    _, merged, batches = _merged_and_later(spark, path, schema)
+    names = schema.fieldNames()
+    return combine(merged.select(*names).union(batches.select(*names))).select(*names)
+
+
+def merge_batches(spark: SparkSession, path: str, schema: StructType, combine: Reducer) -> None:
+    """Store the table anew with one row per sale, which later reads start from.
+
+    It may run while the stream does. Readers see the same rows before and after.
+    """
+    before, merged, batches = _merged_and_later(spark, path, schema)
+    last = {r["stream"]: str(r["n"]) for r in batches.groupBy("stream").agg(F.max("n").alias("n")).collect()}
+    if all(before.get(stream) == n for stream, n in last.items()):
+        return
+    names = schema.fieldNames()
+    edition = new_edition()
+    combine(merged.select(*names).union(batches.select(*names))).select(*names).write.parquet(f"{path}/{edition}")
+    publish(spark, path, {MERGED: edition, **last})
