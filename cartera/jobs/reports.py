@@ -19,12 +19,16 @@ from cartera.operators.filters import dynamic_filters, reportable
 from cartera.plans import arrears
 from cartera.plans import reports as plan
 from cartera.plans import statement as statement_plan
+from cartera.plans.changes import table_changes
 from cartera.session import location_tag, output_root
+from cartera.sources.schemas import SALE_KEY
 from cartera.sources.sinks import (
     export_csv,
     read_csv,
     read_snapshot,
+    snapshot_dates,
     write_snapshot,
+    write_snapshots,
 )
 from cartera.sources.tables import Tables
 
@@ -77,6 +81,49 @@ def daily_statement_snapshot(
     return read_snapshot(spark, path, result.schema)
 
 
+def arrears_snapshot_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    desde: dt.date | str | None = None,
+    hasta: dt.date | str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Store the ``sale_arrears`` slices of all days from ``desde`` to ``hasta`` in one run; return the table.
+
+    ``hasta`` defaults to today and ``desde`` to six days earlier.
+    """
+    last = resolve_as_of(hasta)
+    first = last - dt.timedelta(days=6) if desde is None else resolve_as_of(desde)
+    if first > last:
+        raise ValueError(f"{first} is after {last}")
+    path = location or _default_location(spark, "sale_arrears_snapshot", tables_dir)
+    t = Tables(spark, tables_dir)
+    result = arrears.sale_arrears_between(t.venta, t.tabla_pagos, first, last)
+    write_snapshots(result, path, [first + dt.timedelta(days=n) for n in range((last - first).days + 1)])
+    return read_snapshot(spark, path, result.drop("as_of").schema)
+
+
+def statement_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    desde: dt.date | str | None = None,
+    hasta: dt.date | str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Sales that are new, gone or different between two dates stored by ``daily_statement_snapshot``.
+
+    Without dates, the last two stored ones are compared. A date never stored is a ``ValueError``.
+    """
+    path = location or _default_location(spark, "daily_statement_snapshot", tables_dir)
+    stored = snapshot_dates(spark, path)
+    if None in (desde, hasta) and len(stored) < 2:
+        raise ValueError(f"{path} has fewer than two snapshots")
+    days = [resolve_as_of(day) if day is not None else stored[n] for n, day in ((-2, desde), (-1, hasta))]
+    schema = statement_plan.account_statement(Tables(spark, tables_dir), days[1]).schema
+    before, after = (read_snapshot(spark, path, schema, [day]).drop("as_of") for day in days)
+    return table_changes(before, after, SALE_KEY)
+
+
 def transform_hook(
     spark: SparkSession,
     tables_dir: str,
@@ -237,3 +284,28 @@ def report_run_log(
         if shared is not None:
             shared.release()
     return plan.append_run_log(spark, history or f"{root}/history", run_id or uuid4().hex, day, outcomes)
+
+
+def report_batch_resume(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str | None = None,
+    specs: Sequence[plan.ReportSpec] | None = None,
+    run_id: str | None = None,
+    history: str | None = None,
+) -> DataFrame:
+    """Start a report batch again under its run id, running only the reports that aren't finished.
+
+    A run id that the history doesn't know is a new run. ``as_of`` defaults to the run's date, or
+    today for a new one. Reports and locations default to those of :func:`report_run_log`.
+    """
+    root = _default_location(spark, "report_run_log", tables_dir)
+    shared = None
+    if specs is None:
+        specs, shared = default_batch(spark, tables_dir, f"{root}/reports")
+        specs = specs[1:]
+    try:
+        return plan.resume_batch(spark, specs, as_of, run_id or uuid4().hex, history or f"{root}/history")
+    finally:
+        if shared is not None:
+            shared.release()

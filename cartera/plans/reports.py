@@ -14,14 +14,14 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cartera.functions.dates import valid_date
+from cartera.functions.dates import days_past_due, resolve_as_of, valid_date
 from cartera.operators.filters import dynamic_filters, reportable
 from cartera.operators.summaries import latest_promise_date, schedule_summary, total_required
-from cartera.functions.dates import days_past_due
 from cartera.session import durable
 from cartera.sources.schemas import SALE_KEY
 from cartera.sources.sinks import export_report
@@ -161,15 +161,50 @@ def run_batch(
 
 
 RUN_LOG_SCHEMA = "run_id string, as_of date, report string, status string, rows long, hook string, reason string"
+# Stored beside them: how often the run had been started when the report ran.
+_STARTS = "inicio long"
+
+
+def run_log(spark: SparkSession, location: str) -> DataFrame:
+    """The history of all runs: how each report of each run ended when it was last started."""
+    try:
+        stored = spark.read.schema(f"{RUN_LOG_SCHEMA}, {_STARTS}").parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], f"{RUN_LOG_SCHEMA}, {_STARTS}")
+    outcome = F.struct("as_of", "status", "rows", "hook", "reason")
+    last = stored.groupBy("run_id", "report").agg(F.max_by(outcome, F.coalesce("inicio", F.lit(0))).alias("o"), F.max("inicio").alias("inicio"))
+    return last.select("run_id", "o.as_of", "report", "o.status", "o.rows", "o.hook", "o.reason", "inicio")
 
 
 def append_run_log(
-    spark: SparkSession, location: str, run_id: str, as_of: dt.date, outcomes: Sequence[ReportOutcome]
+    spark: SparkSession, location: str, run_id: str, as_of: dt.date, outcomes: Sequence[ReportOutcome], start: int = 1
 ) -> DataFrame:
     """Add a run's outcomes to the history of runs and return the whole history."""
-    rows = [(run_id, as_of, o.report, o.status, o.rows, o.hook, o.reason) for o in outcomes]
-    spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(location)
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(location)
+    rows = [(run_id, as_of, o.report, o.status, o.rows, o.hook, o.reason, start) for o in outcomes]
+    spark.createDataFrame(rows, f"{RUN_LOG_SCHEMA}, {_STARTS}").coalesce(1).write.mode("append").parquet(location)
+    return run_log(spark, location).drop("inicio")
+
+
+def resume_batch(spark: SparkSession, specs: Sequence[ReportSpec], as_of: dt.date | str | None, run_id: str, history: str) -> DataFrame:
+    """Run the reports that a run hasn't finished; return the history of all runs.
+
+    A report is finished when it was written or found empty. Each outcome is logged as soon as its
+    report ends, so a run that breaks off goes on where it stopped. A run keeps its date: another
+    one is a ``ValueError``, without a date the run's own is taken.
+    """
+    logged = run_log(spark, history).where(F.col("run_id") == run_id).collect()
+    dates = {r["as_of"] for r in logged}
+    day = dates.pop() if dates and as_of is None else resolve_as_of(as_of)
+    if dates - {day}:
+        raise ValueError(f"run {run_id} was started for {dates.pop()}, not {day}")
+    finished = {r["report"] for r in logged if r["status"] in (STATUS_OK, STATUS_EMPTY)}
+    start = max((r["inicio"] or 0 for r in logged), default=0) + 1
+    for spec in specs:
+        if spec.name not in finished:
+            append_run_log(spark, history, run_id, day, run_batch(spark, [spec], day)[1], start)
+    return run_log(spark, history).drop("inicio")
 
 
 class SharedInput:
