@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.text import advisor_name, client_name
 from cartera.operators import filters, summaries
+from cartera.plans import identities
 from cartera.plans.statement import LEGACY_CLIENT_KEY_TENANTS, coowner_lookup_id
 from cartera.sources.schemas import SALE_KEY
 from cartera.sources.tables import Tables
@@ -77,3 +78,14 @@ def development_name_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def statement_deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the development mapping equal in every column, collapsed."""
     return development_name_map(spark, tables_dir).distinct()
+
+
+def client_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client entry with the person it stands for, across tenants."""
+    return identities.client_groups(Tables(spark, tables_dir).cliente)
+
+
+def name_map_suggestions(spark: SparkSession, tables_dir: str, max_distancia: int = 3) -> DataFrame:
+    """The closest entries of the shared maps for advisors and developments they don't list."""
+    t = Tables(spark, tables_dir)
+    return identities.name_map_suggestions(advisor_name_clean(spark, tables_dir), t.nombres_vendedores, t.desarrollo, t.nombre_desarrollo, max_distancia)
