@@ -16,20 +16,13 @@ RECEIPT_BLOCK = 1_000_000
 
 
 def payable_installments(tabla_pagos: DataFrame) -> DataFrame:
-    """Installments in the order in which money fills them, each from ``desde`` up to ``hasta``.
-
-    Rows of one due date and number are one installment; those without an amount take no money.
-    """
-    installments = (
+    """What can take money: rows of one due date and number are one installment, those without an amount are none."""
+    return (
         tabla_pagos.where("fecha_pago IS NOT NULL")
         .groupBy(*SALE_KEY, date_of("fecha_pago").alias("fecha_vence"), "numero_pago")
         .agg(F.sum("pago_total").cast(SUM_TYPE).alias("monto"))
         .where("monto > 0")
     )
-    order = ["fecha_vence", F.asc_nulls_last("numero_pago")]
-    filled = running_total(installments, SALE_KEY, F.year("fecha_vence"), order, "monto", "hasta")
-    hasta = F.col("hasta").cast(SUM_TYPE)
-    return filled.select(*SALE_KEY, "fecha_vence", "numero_pago", (hasta - F.col("monto")).cast(SUM_TYPE).alias("desde"), hasta.alias("hasta"))
 
 
 def receipt_allocation(ingreso: DataFrame, tabla_pagos: DataFrame) -> DataFrame:
@@ -44,31 +37,35 @@ def receipt_allocation(ingreso: DataFrame, tabla_pagos: DataFrame) -> DataFrame:
     compared with all installments of their sale and a very large sale spreads over many tasks.
     """
     installments = payable_installments(tabla_pagos)
-    schedules = installments.groupBy(*SALE_KEY).agg(F.max("hasta").alias("exigible"), (F.max("hasta") / F.count("*")).cast("double").alias("celda"))
+    schedules = installments.groupBy(*SALE_KEY).agg(F.sum("monto").cast(SUM_TYPE).alias("exigible"), F.avg("monto").cast("double").alias("celda"))
+    cell = lambda level: F.floor(F.col(level).cast("double") / F.col("celda"))
+    cells = lambda first, last: F.sequence(cell(first), cell(last))
+
+    order = ["fecha_vence", F.asc_nulls_last("numero_pago")]
+    due = running_total(installments, SALE_KEY, F.year("fecha_vence"), order, "monto", "hasta").join(schedules, list(SALE_KEY))
+    due = due.withColumns({"desde": (F.col("hasta") - F.col("monto")).cast(SUM_TYPE), "hasta": F.col("hasta").cast(SUM_TYPE)})
+    due = due.select(*SALE_KEY, "fecha_vence", "numero_pago", "desde", "hasta", cell("desde").alias("n_desde"), F.explode(cells("desde", "hasta")).alias("n"))
+
     receipts = approved(ingreso).where("monto_ingresado IS NOT NULL AND id_venta IS NOT NULL").select(*SALE_KEY, "id_ingreso", "monto_ingresado")
     receipts = running_total(receipts, SALE_KEY, F.expr(f"id_ingreso div {RECEIPT_BLOCK}"), ["id_ingreso"], "monto_ingresado", "recibido")
     # The sum received can fall below 0 or exceed the schedule; installments only take what lies between.
     taken = lambda level: F.greatest(F.lit(0), F.least(level, F.coalesce("exigible", F.lit(0)))).cast(SUM_TYPE)
-    moves = receipts.join(schedules, list(SALE_KEY), "left").select(
-        *SALE_KEY, "id_ingreso", "monto_ingresado", "celda",
-        taken(F.col("recibido") - F.col("monto_ingresado")).alias("antes"), taken(F.col("recibido")).alias("despues"),
+    paid = receipts.join(schedules, list(SALE_KEY), "left").withColumns(
+        {"antes": taken(F.col("recibido") - F.col("monto_ingresado")), "despues": taken(F.col("recibido"))}
     )
+    paid = paid.withColumns({"a": F.least("antes", "despues"), "b": F.greatest("antes", "despues"), "resto": F.col("monto_ingresado") - F.col("despues") + F.col("antes")})
+    # One row for the part that no installment takes, without a cell, and one for each cell of the rest.
+    places = F.when(F.col("a") < F.col("b"), F.concat(F.array(F.lit(None)), cells("a", "b"))).otherwise(F.array(F.lit(None)))
+    paid = paid.select(*SALE_KEY, "id_ingreso", "a", "b", "resto", (F.col("antes") < F.col("despues")).alias("abono"), cell("a").alias("n_a"), F.explode(places).alias("n"))
 
-    cell = lambda level: F.floor(F.col(level).cast("double") / F.col("celda"))
-    cells = lambda first, last: F.explode(F.sequence(cell(first), cell(last))).alias("n")
-    paid = moves.where("antes <> despues").withColumns({"a": F.least("antes", "despues"), "b": F.greatest("antes", "despues")})
-    paid = paid.select(*SALE_KEY, "id_ingreso", "a", "b", (F.col("despues") > F.col("antes")).alias("abono"), cell("a").alias("n_a"), cells("a", "b"))
-    due = installments.join(schedules.select(*SALE_KEY, "celda"), list(SALE_KEY))
-    due = due.select(*SALE_KEY, "fecha_vence", "numero_pago", "desde", "hasta", cell("desde").alias("n_desde"), cells("desde", "hasta"))
     start, end = F.greatest("a", "desde"), F.least("b", "hasta")
     # A pair that shares several cells counts in the first of them.
-    shared = paid.join(due, [*SALE_KEY, "n"]).where((F.col("n") == F.greatest("n_a", "n_desde")) & (start < end))
-    allocated = shared.select(*SALE_KEY, "id_ingreso", "fecha_vence", "numero_pago", F.when(F.col("abono"), end - start).otherwise(start - end).cast(SUM_TYPE).alias("aplicado"))
-
-    rest = moves.select(*SALE_KEY, "id_ingreso", (F.col("monto_ingresado") - F.col("despues") + F.col("antes")).cast(SUM_TYPE).alias("aplicado"))
+    shares = (F.col("n") == F.greatest("n_a", "n_desde")) & (start < end)
+    amount = F.when(F.col("n").isNull(), F.col("resto")).when(shares, F.when(F.col("abono"), end - start).otherwise(start - end))
+    applied = (*SALE_KEY, "id_ingreso", "fecha_vence", "numero_pago", "aplicado")
+    allocated = paid.join(due, [*SALE_KEY, "n"], "left").withColumn("aplicado", amount.cast(SUM_TYPE)).select(*applied)
     unlinked = approved(ingreso).where("id_venta IS NULL").select(*SALE_KEY, "id_ingreso", F.col("monto_ingresado").cast(SUM_TYPE).alias("aplicado"))
-    untaken = rest.union(unlinked).where("aplicado <> 0")
-    return allocated.unionByName(untaken, allowMissingColumns=True)
+    return allocated.unionByName(unlinked, allowMissingColumns=True).where("aplicado <> 0")
 
 
 def _signed(amount: Column) -> Column:
