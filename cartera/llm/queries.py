@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartera.llm import chunk_codec, exact_dedup, quality_classifier, quality_rules, simhash, source_mix, substring_dedup, surrogates, token_files
+from cartera.llm import chunk_codec, exact_dedup, fill_in_middle, quality_classifier, quality_rules, simhash, source_mix, substring_dedup, surrogates, token_files
 from cartera.llm.texts import new_folder
 
 
@@ -81,3 +81,10 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document the mix of sources takes."""
     mix = source_mix.mix_sources(documents(spark, tables_dir))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is arranged for filling in its middle, with digests of that and of the text made from it again."""
+    found = fill_in_middle.fill_in_middle(documents(spark, tables_dir))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
