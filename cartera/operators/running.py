@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_total(rows: DataFrame, group: Sequence[str], block: Column, order: Sequence[Column | str], value: str, total: str) -> DataFrame:
-    """Adds ``total``: the sum of ``value`` over a group's rows up to and including each row.
+def running_totals(rows: DataFrame, group: Sequence[str], block: Column, order: Sequence[Column | str], totals: Mapping[str, str]) -> DataFrame:
+    """Adds, for each ``{total: value}``, the sum of ``value`` over a group's rows up to and including each row.
 
     One group may hold a large share of all rows, so no task sorts a whole group. ``block`` cuts
     groups into parts that follow each other in ``order``; the parts' sums say where each one
@@ -18,9 +18,9 @@ def running_total(rows: DataFrame, group: Sequence[str], block: Column, order: S
     """
     part = [*group, "_parte"]
     rows = rows.withColumn("_parte", block)
-    sums = rows.groupBy(*part).agg(F.sum(value).alias("_suma"))
+    sums = rows.groupBy(*part).agg(*[F.sum(value).alias(total) for total, value in totals.items()])
     earlier = Window.partitionBy(*group).orderBy("_parte").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select(*part, F.coalesce(F.sum("_suma").over(earlier), F.lit(0)).alias("_antes"))
+    starts = sums.select(*part, *[F.coalesce(F.sum(total).over(earlier), F.lit(0)).alias(f"_antes_{total}") for total in totals])
     within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    so_far = F.coalesce(F.sum(value).over(within), F.lit(0)) + F.col("_antes")
-    return rows.join(starts, part).withColumn(total, so_far).drop("_parte", "_antes")
+    so_far = {total: F.coalesce(F.sum(value).over(within), F.lit(0)) + F.col(f"_antes_{total}") for total, value in totals.items()}
+    return rows.join(starts, part).withColumns(so_far).drop("_parte", *[f"_antes_{total}" for total in totals])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.dates import date_of, valid_date
 from cartera.operators.filters import approved, reportable
-from cartera.operators.running import running_total
+from cartera.operators.running import running_totals
 from cartera.plans.reports import aging_buckets
 from cartera.sources.schemas import SALE_KEY
 
@@ -29,7 +29,7 @@ def missed_payment_streaks(venta: DataFrame, tabla_pagos: DataFrame, as_of: dt.d
         .select(*SALE_KEY, "numero_pago", date_of("fila.vence").alias("fecha_vence"), (F.col("fila.saldo") == 0).cast("int").alias("pagada"))
         .where(F.col("fecha_vence") < F.lit(as_of))
     )
-    installments = running_total(installments, SALE_KEY, F.year("fecha_vence"), ["fecha_vence", "numero_pago"], "pagada", "pagadas")
+    installments = running_totals(installments, SALE_KEY, F.year("fecha_vence"), ["fecha_vence", "numero_pago"], {"pagadas": "pagada"})
     runs = installments.groupBy(*SALE_KEY, "pagadas").agg(
         F.count_if(F.col("pagada") == 0).alias("racha"), F.min(F.when(F.col("pagada") == 0, F.col("fecha_vence"))).alias("desde")
     )

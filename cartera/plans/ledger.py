@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.dates import date_of, valid_date
 from cartera.operators.filters import approved, reportable
-from cartera.operators.running import running_total
+from cartera.operators.running import running_totals
 from cartera.sources.schemas import SALE_KEY
 
 SUM_TYPE = "decimal(28,2)"
@@ -42,12 +42,12 @@ def receipt_allocation(ingreso: DataFrame, tabla_pagos: DataFrame) -> DataFrame:
     cells = lambda first, last: F.sequence(cell(first), cell(last))
 
     order = ["fecha_vence", F.asc_nulls_last("numero_pago")]
-    due = running_total(installments, SALE_KEY, F.year("fecha_vence"), order, "monto", "hasta").join(schedules, list(SALE_KEY))
+    due = running_totals(installments, SALE_KEY, F.year("fecha_vence"), order, {"hasta": "monto"}).join(schedules, list(SALE_KEY))
     due = due.withColumns({"desde": (F.col("hasta") - F.col("monto")).cast(SUM_TYPE), "hasta": F.col("hasta").cast(SUM_TYPE)})
     due = due.select(*SALE_KEY, "fecha_vence", "numero_pago", "desde", "hasta", cell("desde").alias("n_desde"), F.explode(cells("desde", "hasta")).alias("n"))
 
     receipts = approved(ingreso).where("monto_ingresado IS NOT NULL AND id_venta IS NOT NULL").select(*SALE_KEY, "id_ingreso", "monto_ingresado")
-    receipts = running_total(receipts, SALE_KEY, F.expr(f"id_ingreso div {RECEIPT_BLOCK}"), ["id_ingreso"], "monto_ingresado", "recibido")
+    receipts = running_totals(receipts, SALE_KEY, F.expr(f"id_ingreso div {RECEIPT_BLOCK}"), ["id_ingreso"], {"recibido": "monto_ingresado"})
     # The sum received can fall below 0 or exceed the schedule; installments only take what lies between.
     taken = lambda level: F.greatest(F.lit(0), F.least(level, F.coalesce("exigible", F.lit(0)))).cast(SUM_TYPE)
     paid = receipts.join(schedules, list(SALE_KEY), "left").withColumns(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartera.operators.components import linked_groups
-from cartera.operators.running import running_total
+from cartera.operators.running import running_totals
 from cartera.plans import delinquency, identities, ledger
 from tests.frames import D, day, sale, table, ts
 
@@ -53,7 +53,7 @@ def test_running_totals_across_parts(spark):
     random.seed(3)
     rows = [(random.choice("ab"), n, random.choice([None, *range(9)])) for n in range(200)]
     df = spark.createDataFrame(rows, "k string, n int, v int")
-    got = {(r.k, r.n): r.t for r in running_total(df, ["k"], F.expr("n div 7"), ["n"], "v", "t").collect()}
+    got = {(r.k, r.n): r.t for r in running_totals(df, ["k"], F.expr("n div 7"), ["n"], {"t": "v"}).collect()}
     sums, expected = defaultdict(int), {}
     for k, n, v in rows:
         sums[k] += v or 0
