@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartera.llm import chunk_codec, exact_dedup, fill_in_middle, quality_classifier, quality_rules, simhash, source_mix, substring_dedup, surrogates, token_files
+from cartera.llm import chunk_codec, exact_dedup, fill_in_middle, lm_scoring, quality_classifier, quality_rules, simhash, source_mix, substring_dedup, surrogates, token_files
 from cartera.llm.texts import new_folder
 
 
@@ -88,3 +88,8 @@ def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = fill_in_middle.fill_in_middle(documents(spark, tables_dir))
     back = fill_in_middle.restored(F.col("output"), F.col("form"))
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model learned from the others."""
+    return lm_scoring.lm_scores(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cartera.llm import chunk_codec, exact_dedup, fill_in_middle, quality_classifier, quality_rules, simhash, source_mix, substring_dedup, surrogates, token_files, url_filter
+from cartera.llm import chunk_codec, exact_dedup, fill_in_middle, lm_scoring, quality_classifier, quality_rules, simhash, source_mix, substring_dedup, surrogates, token_files, url_filter
 from cartera.llm.texts import new_folder
 
 CLASHES = ("kept", "size", "place", "row", "print", "of", "by", "p", "group", "start", "text_sha256", "shared", "own", "word", "ids")
@@ -35,6 +35,7 @@ OPERATORS = {
     "near": simhash.near_duplicates,
     "mix": source_mix.mix_sources,
     "middle": fill_in_middle.fill_in_middle,
+    "scores": lambda d: lm_scoring.lm_scores(d, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"),
 }
 
 
