@@ -43,6 +43,15 @@ def test_shard_quotas_add_up(spark):
     assert {r.blocks for r in shards if r.source == "a"} == {14, 15}
 
 
+def test_small_sources_meet_their_targets_too(spark):
+    rows = [(1, "a b c", "few"), (2, "d e f", "few"), (3, "w " * 5000, "many"), (4, "v " * 70, "some"), (5, "u", "one")]
+    taken = {}
+    for r in source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        words, target = taken.get(r.source, (0, 0))
+        taken[r.source] = (words + r.taken, r.target)
+    assert taken["few"] == (18, 18.0) and all(abs(words - target) <= 1 for words, target in taken.values())
+
+
 def test_mixed_documents_hold_the_words_taken(corpus):
     words = lambda t: len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))
     taken = {r.doc_id: r.taken for r in source_mix.mix_sources(corpus).collect() if r.taken}
