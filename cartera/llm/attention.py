@@ -35,7 +35,12 @@ def initial_weights(seed: int = 1) -> np.ndarray:
 
 def _named(weights: np.ndarray) -> dict[str, np.ndarray]:
     ends = np.cumsum([np.prod(shape) for shape in _SHAPES.values()])
-    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), np.split(weights, ends[:-1]))}
+    w = {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), np.split(weights, ends[:-1]))}
+    # One more number per symbol keeps padding out of sight.
+    w["asks"] = np.concatenate([w["query"], np.ones((SYMBOLS, 1), weights.dtype)], axis=1)
+    w["shows"] = np.concatenate([w["key"], _PADDED[:, None]], axis=1)
+    w["sight"] = w["place"] + _CAUSAL
+    return w
 
 
 def laid_out(text: bytes) -> bytes:
@@ -55,49 +60,58 @@ def windows(blocks: bytes, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([before[own - 1], before[own]], axis=1), symbols.reshape(-1, BLOCK)[own]
 
 
-def _forward(w: dict[str, np.ndarray], table: np.ndarray, read: np.ndarray):
-    q, k, v = w["query"][read[:, BLOCK:]], w["key"][read], w["value"][read]
+def _looked_at(w: dict[str, np.ndarray], read: np.ndarray):
+    """Queries, keys and values, how much each place takes from each, the sum of that, and what it takes."""
+    q, k, v = (np.take(w[name], of, 0) for name, of in (("asks", read[:, BLOCK:]), ("shows", read), ("value", read)))
     seen = np.matmul(q, k.transpose(0, 2, 1))
-    seen += w["place"] + _CAUSAL
-    seen += _PADDED[read][:, None]
+    seen += w["sight"]
     np.exp(seen, out=seen)
-    seen /= seen.sum(-1, keepdims=True)
-    mixed = np.matmul(seen, v).reshape(-1, WIDTH)
-    following = mixed @ w["out"]
-    following += table[read[:, BLOCK:].ravel()]
-    return q, k, v, seen, mixed, following
+    total = seen.sum(-1, keepdims=True)
+    return q, k, v, seen, total, np.matmul(seen, v) / total
 
 
 def log_probabilities(weights: np.ndarray, table: np.ndarray, read: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The natural logarithm of each wanted symbol's probability, 0 for padding; ``table`` holds such logarithms."""
-    w, found = _named(weights), np.zeros(wanted.shape, "f4")
+    w, usual, found = _named(weights), np.exp(table), np.zeros(wanted.shape, "f4")
+    # Room that is used again costs far less than new room for each part.
+    room = np.empty((2, TOGETHER, BLOCK, SYMBOLS), "f4")
     for i in range(0, len(read), TOGETHER):
-        part = wanted[i : i + TOGETHER]
-        following = _forward(w, table, read[i : i + TOGETHER])[-1]
-        own = following[np.arange(part.size), part.ravel()]
-        np.exp(following, out=following)
-        found[i : i + TOGETHER] = (own - np.log(following.sum(-1))).reshape(part.shape)
+        part, last = wanted[i : i + TOGETHER], read[i : i + TOGETHER, BLOCK:]
+        changed, before = room[:, : len(part)]
+        # Block by block: matrices this small are never spread over threads, which would fight for the cores.
+        np.matmul(_looked_at(w, read[i : i + TOGETHER])[-1], w["out"], out=changed)
+        own = np.take_along_axis(changed, part[..., None].astype(np.int64), 2)[..., 0] + table[last, part]
+        np.exp(changed, out=changed)
+        np.take(usual, last, 0, out=before, mode="clip")
+        found[i : i + TOGETHER] = own - np.log(np.vecdot(changed, before))
     return np.where(wanted == PAD, 0, found)
 
 
+def _by_symbol(symbols: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values of equal symbols, added up."""
+    places = symbols[..., None].astype(np.int64) * WIDTH + np.arange(WIDTH)
+    return np.bincount(places.ravel(), values.ravel(), SYMBOLS * WIDTH)
+
+
 def gradient(weights: np.ndarray, table: np.ndarray, read: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """How the mean log probability of the wanted symbols changes with each weight."""
     w = _named(weights)
-    q, k, v, seen, mixed, following = _forward(w, table, read)
-    wrong = np.exp(following)
+    q, k, v, seen, total, mixed = _looked_at(w, read)
+    seen /= total
+    wrong = np.exp(np.matmul(mixed, w["out"]) + table[read[:, BLOCK:]])
     wrong /= -wrong.sum(-1, keepdims=True)
-    wrong[np.arange(wanted.size), wanted.ravel()] += 1
-    wrong *= (wanted.ravel() != PAD)[:, None] / max(1, np.count_nonzero(wanted != PAD))
-    g = {name: np.zeros(shape, "f4") for name, shape in _SHAPES.items()}
-    g["out"] = mixed.T @ wrong
-    of_mixed = (wrong @ w["out"].T).reshape(len(read), BLOCK, WIDTH)
-    np.add.at(g["value"], read, np.matmul(seen.transpose(0, 2, 1), of_mixed))
+    wrong.reshape(-1, SYMBOLS)[np.arange(wanted.size), wanted.ravel()] += 1
+    wrong *= (wanted != PAD)[..., None] / np.float32(max(1, np.count_nonzero(wanted != PAD)))
+    g = {}
+    g["out"] = np.matmul(mixed.transpose(0, 2, 1), wrong).sum(0)
+    of_mixed = np.matmul(wrong, w["out"].T)
+    g["value"] = _by_symbol(read, np.matmul(seen.transpose(0, 2, 1), of_mixed))
     of_seen = np.matmul(of_mixed, v.transpose(0, 2, 1))
     of_seen = seen * (of_seen - (of_seen * seen).sum(-1, keepdims=True))
     g["place"] = of_seen.sum(0)
-    np.add.at(g["query"], read[:, BLOCK:], np.matmul(of_seen, k))
-    np.add.at(g["key"], read, np.matmul(of_seen.transpose(0, 2, 1), q))
-    return np.concatenate([g[name].ravel() for name in _SHAPES])
+    g["query"] = _by_symbol(read[:, BLOCK:], np.matmul(of_seen, k[..., :WIDTH]))
+    g["key"] = _by_symbol(read, np.matmul(of_seen.transpose(0, 2, 1), q[..., :WIDTH]))
+    return np.concatenate([g[name].ravel() for name in _SHAPES]).astype("f4")
 
 
 class Trainer:
