@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartera.llm.texts import WHITE_SPACE, once, only_ids, settled, whole_text
+from cartera.llm.texts import WHITE_SPACE, once, only_rows, settled, whole_text
 
 #: Words in a chunk, on average.
 CHUNK_WORDS = 64
@@ -82,5 +82,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    return only_ids(docs, exact_duplicates(docs).where("kept").select("doc_id"))
+    """``docs`` with one row of each group of equal texts, also where ids repeat."""
+    found = exact_duplicates(docs)
+    # Rows equal in id and text can't be told apart, so where the row that stays is one of them, all but one go.
+    alike = found.where("group_size > 1 and doc_id <=> keep_id").groupBy("doc_id", "text_sha256").count().where("count > 1")
+    kept = found.where("kept").select("doc_id", "text_sha256")
+    return only_rows(docs, kept, F.struct("doc_id", F.sha2(normalised(F.col("text")), 256)), once=not alike.isEmpty())

@@ -3,8 +3,8 @@
 A logistic regression on measurements of the text gives each document's own evidence.
 The classifier's means by host, and by path within the host, are estimates of what such
 a place usually holds. Places with few documents say little, so each mean is shrunk
-towards the level above it, as strongly as the places' spread suggests
-(hierarchical empirical Bayes), and then shifts the document's odds.
+towards the level above it, as strongly as the places' spread within that level suggests
+(hierarchical empirical Bayes), and then shifts the odds of the place's other documents.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartera.llm.quality_rules import measurements
-from cartera.llm.texts import only_ids, settled
+from cartera.llm.texts import only_rows, settled
 
 #: What the regression weighs, as SQL on the measurements.
 FEATURES = {
@@ -28,6 +28,8 @@ FEATURES = {
 }
 #: Levels of a place, from broad to narrow; each includes those before it.
 PLACES = ("source", "lang")
+#: What the level above a place counts for at least, in documents: one alone never outweighs it.
+LEAST_WEIGHT = 1.0
 
 
 def _logit(p: Column) -> Column:
@@ -51,55 +53,89 @@ def fit_evidence(measured: DataFrame, labels: DataFrame) -> Column:
     return sum((float(c) * F.expr(x) for c, x in zip(model.coefficients, FEATURES.values())), F.lit(float(model.intercept)))
 
 
-def place_posteriors(scored: DataFrame, places=PLACES) -> DataFrame:
-    """The expected share of good documents for each narrowest place: its key ``place`` and ``usual``.
+def place_sums(scored: DataFrame, places=PLACES) -> DataFrame:
+    """The documents and the good ones of each narrowest place and of the levels above it.
 
-    ``scored`` has ``good``, a probability, and the place columns. With n documents of which s
-    are good, a place's share is ``(s + k * above) / (n + k)``, where ``above`` is the share
-    of the level above and k comes from the spread between the places of that level: where
-    they hardly differ, k is large and all lean on the level above.
+    ``scored`` has ``good``, a probability, and the place columns. Returns one row for each narrowest
+    place: its key ``place``, and n1, s1 for the broadest level to n2, s2 and so on for itself.
     """
-    key = lambda level: F.struct(*[F.col(p) for p in places[:level]])
-    counts = scored.groupBy(*places).agg(F.count("*").alias("n"), F.sum("good").alias("s"))
-    counts = settled(counts)
-    total, good = counts.agg(F.sum("n"), F.sum("s")).first()
-    overall = min(max((good or 0.0) / (total or 1), 1e-6), 1 - 1e-6)
-    above = None
+    key = lambda level, at="": F.struct(*[F.col(at + p) for p in places[:level]])
+    sums = settled(scored.groupBy(key(len(places)).alias("place")).agg(F.count("*").alias("n"), F.sum("good").alias("s")))
+    last = len(places)
+    joined = sums.withColumnsRenamed({"n": f"n{last}", "s": f"s{last}"})
+    for level in range(1, last):
+        upper = sums.groupBy(key(level, "place.").alias("upper")).agg(F.sum("n").alias(f"n{level}"), F.sum("s").alias(f"s{level}"))
+        joined = joined.join(upper, key(level, "place.").eqNullSafe(F.col("upper"))).drop("upper")
+    return joined
+
+
+def prior_weights(sums: DataFrame, places=PLACES) -> list[float]:
+    """For each level, how many documents the level above counts for.
+
+    This follows from the spread of a level's places around the mean of the place above them, beyond
+    the spread that chance alone gives: where they hardly differ, the weight is large and
+    all lean on the level above. It is never below ``LEAST_WEIGHT``.
+    """
+    weights = []
     for level in range(1, len(places) + 1):
-        here = counts.groupBy(key(level).alias("place")).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-        # Moment estimate of the correlation between two documents of one place.
-        spread, squares, groups = here.agg(F.sum(F.col("n") * (F.col("s") / F.col("n") - overall) ** 2), F.sum(F.col("n").cast("double") ** 2), F.count("*")).first()
-        free = (total or 0) - (squares or 0) / (total or 1) - (groups - 1)
-        alike = ((spread or 0) / (overall * (1 - overall)) - (groups - 1)) / free if free > 0 else 0.0
-        alike = min(max(alike, 1e-6), 1 - 1e-6)
-        k = (1 - alike) / alike
-        if above is None:
-            prior = here.withColumn("prior", F.lit(overall))
-        else:
-            upper = F.struct(*[F.col(f"place.{p}") for p in places[: level - 1]])
-            prior = here.withColumn("upper", upper).join(above, F.col("upper").eqNullSafe(F.col("above")))
-        above = prior.select(F.col("place").alias("above"), ((F.col("s") + k * F.col("prior")) / (F.col("n") + k)).alias("prior"))
-    return above.select(F.col("above").alias("place"), F.col("prior").alias("usual"), F.lit(overall).alias("overall"))
+        own = [F.col(f"place.{p}").alias(f"p{i}") for i, p in enumerate(places[:level])]
+        here = sums.groupBy(*own).agg(F.first(f"n{level}").cast("double").alias("n"), F.first(f"s{level}").alias("s"))
+        above = here.groupBy(*[f"p{i}" for i in range(level - 1)]).agg(
+            F.sum("n").alias("all"), F.sum("s").alias("good"), F.sum(F.col("s") ** 2 / F.col("n")).alias("between"), F.sum(F.col("n") ** 2).alias("squares"), (F.count("*") - 1).alias("free")
+        )
+        # The moment estimate of the correlation between two documents of one place.
+        mean = F.col("good") / F.col("all")
+        chance = mean * (1 - mean)
+        found, possible = above.agg(
+            F.sum(F.col("between") - F.col("good") * mean - chance * F.col("free")), F.sum(chance * (F.col("all") - F.col("squares") / F.col("all") - F.col("free")))
+        ).first()
+        alike = found / possible if possible and possible > 0 else 0.0
+        alike = min(max(alike, 1e-6), 1.0)
+        weights.append(max((1 - alike) / alike, LEAST_WEIGHT))
+    return weights
+
+
+def posterior(weights: list[float], overall: float, without: Column | None = None) -> Column:
+    """The expected share of good documents in a place, from a row of ``place_sums``.
+
+    From the broadest level to the narrowest, n documents of which s are good give
+    ``(s + k * above) / (n + k)``, with ``above`` the share of the level above and k its weight.
+    ``without`` is the probability of one document of the place that is to be left out.
+    """
+    share = F.lit(overall)
+    for level, k in enumerate(weights, 1):
+        n, s = F.col(f"n{level}"), F.col(f"s{level}")
+        if without is not None:
+            n, s = n - 1, F.greatest(s - without, F.lit(0.0))
+        share = (s + k * share) / (n + k)
+    return share
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, places=PLACES, least: float = 0.5) -> DataFrame:
-    """The probability that each document is good: doc_id, evidence, usual, quality and kept.
+    """The probability that each document is good: the place columns, doc_id, text_hash, evidence, usual, quality and kept.
 
     Reads ``doc_id``, ``text`` and the place columns; other columns are ignored. One row per
-    input row. ``evidence`` is the probability by the text alone, ``usual`` what its place usually
-    holds; ``kept`` is true from ``least`` on. Null places are a place of their own. A null or
-    blank text is judged as a text of no words.
+    input row. ``evidence`` is the probability by the text alone, ``usual`` what the other documents of
+    its place let expect; ``kept`` is true from ``least`` on. Null places are a place of their own. A null or
+    blank text is judged as a text of no words. ``text_hash`` tells apart rows that share an id.
     """
-    own = docs.select("doc_id", "text", *places)
-    measured = settled(measurements(own, *places))
+    own = docs.select("doc_id", "text", *places, F.xxhash64("text").alias("text_hash"))
+    measured = settled(measurements(own, *places, "text_hash"))
     odds = fit_evidence(measured, labels)
-    scored = measured.select("doc_id", *places, odds.alias("odds")).withColumn("good", 1 / (1 + F.exp(-F.col("odds"))))
-    usual = place_posteriors(scored, places)
-    placed = scored.withColumn("own", F.struct(*places)).join(usual, F.col("own").eqNullSafe(F.col("place")))
-    quality = 1 / (1 + F.exp(-(F.col("odds") + _logit(F.col("usual")) - _logit(F.col("overall")))))
-    return placed.select("doc_id", F.col("good").alias("evidence"), "usual", quality.alias("quality"), (quality >= least).alias("kept"))
+    scored = measured.select("doc_id", "text_hash", *places, odds.alias("odds")).withColumn("good", 1 / (1 + F.exp(-F.col("odds"))))
+    sums = settled(place_sums(scored, places))
+    total, good = sums.agg(F.sum(f"n{len(places)}"), F.sum(f"s{len(places)}")).first()
+    overall = (good or 0.0) / (total or 1)
+    placed = scored.withColumn("own", F.struct(*places)).join(sums, F.col("own").eqNullSafe(F.col("place")))
+    placed = placed.withColumn("usual", posterior(prior_weights(sums, places), overall, F.col("good")))
+    quality = 1 / (1 + F.exp(-(F.col("odds") + _logit(F.col("usual")) - _logit(F.lit(overall)))))
+    return placed.select("doc_id", "text_hash", *places, F.col("good").alias("evidence"), "usual", quality.alias("quality"), (quality >= least).alias("kept"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, places=PLACES, least: float = 0.5) -> DataFrame:
-    """``docs`` without those the classifier rejects."""
-    return only_ids(docs, classify_quality(docs, labels, places, least).where("kept").select("doc_id").distinct())
+    """``docs`` without those the classifier rejects.
+
+    Rows are judged one by one, also where ids repeat; equal rows all stay or all go.
+    """
+    good = classify_quality(docs, labels, places, least).where("kept").select("doc_id", "text_hash", *places)
+    return only_rows(docs, good, F.struct("doc_id", F.xxhash64("text"), *places))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartera.llm.components import connected_components
-from cartera.llm.texts import only_ids, settled
+from cartera.llm.texts import only_rows, settled
 
 #: Words of a shingle and bits that near duplicates may differ in.
 SHINGLE_WORDS, MOST_BITS = 3, 2
@@ -45,15 +45,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print) for every row of ``docs``."""
+    """(doc_id, text_hash, print) for every row of ``docs``."""
 
     def hashed(batches):
         for batch in batches:
             prints = pa.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), prints], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), prints], ["doc_id", "text_hash", "print"])
 
-    own = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return own.mapInArrow(hashed, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, print long")
+    own = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_hash"))
+    return own.mapInArrow(hashed, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, text_hash long, print long")
 
 
 def covering_masks(most_bits: int = MOST_BITS) -> list[int]:
@@ -103,20 +103,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
     """Groups the documents whose fingerprints are linked, directly or through others.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Returns one row per input row: doc_id,
-    fingerprint (16 hexadecimal digits) and component_id, the smallest id of its group. Null and blank texts
-    have fingerprint 0 and are linked like any other. A null id is never the smallest, unless alone.
+    fingerprint (16 hexadecimal digits), component_id, the smallest id of its group, text_hash and kept. Null and
+    blank texts have fingerprint 0 and are linked like any other. A null id is never the smallest, unless alone.
+    ``kept`` is true for one text of each group, of the smallest id; rows equal in id and text share it.
     """
     printed = settled(fingerprints(docs, shingle_words))
-    firsts = settled(printed.groupBy("print").agg(F.min("doc_id").alias("first")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash"))
+    firsts = settled(printed.groupBy("print").agg(first.alias("first")))
     groups = connected_components(near_links(firsts.select("print"), most_bits))
     joined = firsts.join(groups, F.col("print") == F.col("node"), "left").withColumn("group", F.coalesce("component", "print"))
-    smallest = joined.groupBy(F.col("group").alias("of")).agg(F.min("first").alias("component_id"))
-    named = joined.join(smallest, F.col("group") == F.col("of")).select(F.col("print").alias("by"), "component_id")
+    smallest = joined.groupBy(F.col("group").alias("of")).agg(F.min("first").alias("stays"))
+    named = joined.join(smallest, F.col("group") == F.col("of")).select(F.col("print").alias("by"), "stays")
     digits = F.lpad(F.lower(F.hex("print")), 16, "0")
-    return printed.join(named, F.col("print") == F.col("by")).select("doc_id", digits.alias("fingerprint"), "component_id")
+    kept = F.col("doc_id").eqNullSafe(F.col("stays.doc_id")) & (F.col("text_hash") == F.col("stays.text_hash"))
+    return printed.join(named, F.col("print") == F.col("by")).select(
+        "doc_id", digits.alias("fingerprint"), F.col("stays.doc_id").alias("component_id"), "text_hash", kept.alias("kept")
+    )
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one document of each group, that of the smallest id."""
-    groups = near_duplicates(docs, shingle_words, most_bits)
-    return only_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    """``docs`` with one document of each group, that of the smallest id, also where ids repeat."""
+    kept = settled(near_duplicates(docs, shingle_words, most_bits).where("kept").select("doc_id", "text_hash"))
+    alike = kept.groupBy("doc_id", "text_hash").count().where("count > 1")
+    return only_rows(docs, kept, F.struct("doc_id", F.xxhash64("text")), once=not alike.isEmpty())

@@ -35,16 +35,16 @@ def settled(df: DataFrame) -> DataFrame:
     return durable(df)
 
 
-def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in the one column of ``ids``, null included.
+def only_rows(docs: DataFrame, kept: DataFrame, key: Column, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose ``key``, a struct, is a row of ``kept``; nulls are equal.
 
-    Ids are meant to be unique. Where they repeat, rows equal in id and text
-    come back once.
+    With ``once``, of several rows with one key a single one comes back.
     """
-    ids = ids.toDF("_kept_id")
-    rows = docs.join(ids.distinct(), F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-    repeated = ids.groupBy("_kept_id").count().where("count > 1")
-    return rows if repeated.isEmpty() else rows.dropDuplicates(["doc_id", "text"])
+    # The row travels as one value, so that no column of it can clash with the key.
+    held = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    kept = kept.select(F.struct(*[F.col(c) for c in kept.columns]).alias("kept")).distinct()
+    rows = held.join(kept, F.col("key").eqNullSafe(F.col("kept")), "left_semi")
+    return (rows.dropDuplicates(["key"]) if once else rows).select("row.*")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

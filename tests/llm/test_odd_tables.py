@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartera.llm import chunk_codec, exact_dedup, fill_in_middle, lm_scoring, quality_classifier, quality_rules, simhash, source_mix, substring_dedup, surrogates, token_files, url_filter
 from cartera.llm.texts import new_folder
 
-CLASHES = ("kept", "size", "place", "row", "print", "of", "by", "p", "group", "start", "text_sha256", "shared", "own", "word", "ids")
+CLASHES = ("kept", "size", "place", "row", "print", "of", "by", "p", "group", "start", "text_sha256", "shared", "own", "word", "ids", "key", "_key", "_own", "_kept_id", "_taken", "_copy", "good", "upper", "text_hash", "n1")
 
 
 def _labels(spark):
@@ -63,3 +63,16 @@ def test_filters_keep_the_columns(odd, keep):
     for docs in (odd, odd.where("false")):
         assert keep(docs).columns == docs.columns
         keep(docs).collect()
+
+
+def test_rows_are_filtered_one_by_one_where_ids_repeat(spark):
+    held = lambda docs: sorted((r.doc_id, r.text) for r in docs.collect())
+    docs = spark.createDataFrame([(0, "b b"), (1, "a a"), (1, "b b"), (2, "c"), (2, "c")], "doc_id long, text string")
+    for keep in (exact_dedup.without_exact_duplicates, simhash.without_near_duplicates):
+        assert held(keep(docs)) == [(0, "b b"), (1, "a a"), (2, "c")]
+
+    fine, poor = " ".join(f"w{k * k % 97}" for k in range(80)), "### $$$ " * 40
+    rows = [(i, fine if i % 2 else poor, "en", "s") for i in range(40)] + [(50, fine, "en", "s"), (50, poor, "en", "s")]
+    judged = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = judged.where("doc_id < 40").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    assert [r.text for r in quality_classifier.good_documents(judged, labels).where("doc_id = 50").collect()] == [fine]

@@ -178,8 +178,60 @@ def test_classifier_on_held_out_documents(spark):
     assert sum(r.kept == (r.doc_id % 4 != 0) for r in found) >= 58
 
 
+def _posteriors(rows):
+    """Shares by place in plain Python: the formulas of the levels written out for (source, lang)."""
+
+    def weight(groups):
+        found = possible = 0.0
+        for children in groups:
+            n, s = sum(len(c) for c in children), sum(map(sum, children))
+            mean, free = s / n, len(children) - 1
+            chance = mean * (1 - mean)
+            found += sum(len(c) * (sum(c) / len(c) - mean) ** 2 for c in children) - chance * free
+            possible += chance * (n - sum(len(c) ** 2 for c in children) / n - free)
+        alike = min(max(found / possible if possible > 0 else 0.0, 1e-6), 1.0)
+        return max((1 - alike) / alike, 1.0)
+
+    sources, langs = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    for source, lang, good in rows:
+        sources[source].append(good)
+        langs[source][lang].append(good)
+    overall = sum(r[2] for r in rows) / len(rows)
+    k1, k2 = weight([list(sources.values())]), weight([list(by.values()) for by in langs.values()])
+    out = {}
+    for source, by in langs.items():
+        above = (sum(sources[source]) + k1 * overall) / (len(sources[source]) + k1)
+        out |= {(source, lang): (sum(own) + k2 * above) / (len(own) + k2) for lang, own in by.items()}
+    return out
+
+
+def _usual(spark, rows):
+    scored = spark.createDataFrame(rows, "source string, lang string, good double")
+    sums = quality_classifier.place_sums(scored)
+    overall = sum(r[2] for r in rows) / len(rows)
+    share = quality_classifier.posterior(quality_classifier.prior_weights(sums), overall)
+    return {(r.place.source, r.place.lang): r.usual for r in sums.select("place", share.alias("usual")).collect()}
+
+
+def test_posteriors_by_place(spark):
+    rows = [(s, lang, ((i * 7 + len(lang or "")) % 10 < level) * 0.9 + 0.05) for s, level in (("a", 9), ("b", 3), (None, 5)) for lang, n in (("en", 60), ("de", 9), (None, 1)) for i in range(n)]
+    expected = _posteriors(rows)
+    found = _usual(spark, rows)
+    assert found.keys() == expected.keys() and all(abs(found[p] - expected[p]) < 1e-9 for p in found)
+
+
 def test_sparse_places_lean_on_the_level_above(spark):
-    rows = [("big", "en", 1.0)] * 200 + [("bad", "en", 0.0)] * 200 + [("big", "de", 0.0)] + [("new", "en", 0.0)]
-    usual = {(r.place.source, r.place.lang): r.usual for r in quality_classifier.place_posteriors(spark.createDataFrame(rows, "source string, lang string, good double")).collect()}
-    assert usual["big", "en"] > 0.95 and usual["bad", "en"] < 0.05
-    assert usual["big", "de"] > usual["new", "en"] > usual["bad", "en"]
+    host = [("good", f"path{p}", float(i % 10 > 0)) for p in range(12) for i in range(40)]
+    other = [("bad", f"path{p}", float(i % 10 == 0)) for p in range(12) for i in range(40)]
+    usual = _usual(spark, [*host, *other, ("good", "new", 0.0), ("new", "new", 0.0)])
+    assert usual["good", "new"] > 0.85 and usual["bad", "path1"] < 0.15
+    assert usual["bad", "path1"] < usual["new", "new"] < usual["good", "new"]
+
+
+def test_a_document_is_no_evidence_for_itself(spark):
+    good = [" ".join(f"w{(i * 7 + k * k) % 97}" for k in range(80)) for i in range(60)]
+    rows = [(i, good[i] if i % 2 else "### $$$ " * 40, "en", "s") for i in range(60)] + [(100, "### $$$ " * 40, "en", "alone"), (101, good[1], "en", "alone too")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = docs.where("doc_id < 60").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    usual = {r.doc_id: r.usual for r in quality_classifier.classify_quality(docs, labels).collect()}
+    assert abs(usual[100] - usual[101]) < 1e-9
