@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartera.llm import chunk_codec, exact_dedup, quality_rules, simhash, substring_dedup, token_files, tokens
@@ -101,6 +102,17 @@ def test_token_file(spark, corpus, texts, tokenizers_dir):
     assert len(block["rules"]) > 0
     for place in (0, len(block["doc_ids"]) - 1):
         assert token_files.document_ids(block, place).tolist() == ids_of[block["doc_ids"][place]]
+    every = [i for name in block["doc_ids"] for i in ids_of[name]]
+    for start, stop in ((0, 1), (5, 5), (17, 300), (len(every) - 3, len(every))):
+        assert token_files.ids_between(block, start, stop).tolist() == every[start:stop]
+
+
+def test_ids_of_other_types_are_kept(spark, tokenizers_dir):
+    for kind in ("date", "decimal(20,2)", "smallint", "string"):
+        path = new_folder(spark, "tokens")
+        docs = spark.range(3).select(F.lit("2020-01-01" if kind == "date" else "7").cast(kind).alias("doc_id"), F.lit("some text").alias("text"))
+        token_files.write_token_file(docs, path, f"{tokenizers_dir}/byte_bpe_50k.json")
+        assert sorted(token_files.read_token_file(spark, path).select("doc_id", "n_tokens").collect()) == sorted(docs.select("doc_id", F.lit(3)).collect())
 
 
 def test_grammar_round_trip():
@@ -109,9 +121,24 @@ def test_grammar_round_trip():
         ends = np.unique(np.append(rng.integers(1, len(ids) + 1, 20), len(ids)))
         symbols, rules, symbol_ends = token_files.compress(ids, ends)
         first = int(ids.max()) + 1
-        assert token_files.expand(symbols, rules, first).tolist() == ids.tolist()
-        lengths = np.concatenate([np.ones(first, int), token_files.expansion_lengths(rules, first)])
-        assert np.cumsum(lengths[symbols])[symbol_ends - 1].tolist() == ends.tolist()
+        lengths = token_files.expansion_lengths(rules, first)
+        assert token_files.expand(symbols, rules, lengths, first).tolist() == ids.tolist()
+        every = np.concatenate([np.ones(first, int), lengths])
+        assert np.cumsum(every[symbols])[symbol_ends - 1].tolist() == ends.tolist()
+
+
+def test_long_copies_take_few_symbols():
+    passage = np.random.default_rng(5).integers(0, 50_000, 20_000)
+    symbols, rules, _ = token_files.compress(np.tile(passage, 8), np.array([8 * len(passage)]))
+    assert len(symbols) < 100 and len(rules) < 1.1 * len(passage)
+
+
+def test_numbers_are_packed():
+    rng = np.random.default_rng(2)
+    for bits, n in ((1, 9), (5, 0), (17, 70_000), (17, 1 << 17), (32, 1001)):
+        values = rng.integers(0, 1 << bits, n)
+        data = token_files.packed(values, bits)
+        assert len(data) == -(-n * bits // 8) and token_files.unpacked(data, bits, n).tolist() == values.tolist()
 
 
 def _simhash(text: str) -> int:
