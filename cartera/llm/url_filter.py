@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartera.llm.texts import settled
+
 #: (verdict, host suffix, start of the path): the longest that fits decides.
 RULES = (
     ("block", "net", "/"),
@@ -19,8 +21,10 @@ RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
-#: Words of the filter; with 16 bytes a row its broadcast stays at 16 MB.
-FILTER_BLOCKS = 1 << 20
+#: Listed addresses for each word of the filter, about: one unlisted page in fifty passes.
+BLOCK_ADDRESSES = 8
+#: Words up to which the filter is sent to every executor; with 16 bytes a row that is 16 MB.
+SENT_BLOCKS = 1 << 20
 #: Bits that an address sets in its block.
 FILTER_BITS = 4
 
@@ -66,8 +70,8 @@ def rule_for(host: Column, path: Column, rules=RULES, of=lambda rule: rule[1] +
     return chosen
 
 
-def _block(address: Column) -> Column:
-    return F.pmod(F.xxhash64(address), F.lit(FILTER_BLOCKS))
+def _block(address: Column, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(address), F.lit(n_blocks))
 
 
 def _bits(address: Column) -> Column:
@@ -76,13 +80,18 @@ def _bits(address: Column) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), [bit(i) for i in range(FILTER_BITS)])
 
 
-def bloom_filter(addresses: DataFrame) -> DataFrame:
-    """The filter of the one column of ``addresses``: (block, bits), at most ``FILTER_BLOCKS`` rows."""
+def filter_blocks(n_addresses: int) -> int:
+    """Words of a filter for so many addresses."""
+    return max(1, -(-n_addresses // BLOCK_ADDRESSES))
+
+
+def bloom_filter(addresses: DataFrame, n_blocks: int) -> DataFrame:
+    """The filter of the one column of ``addresses``: (block, bits), at most ``n_blocks`` rows."""
     address = F.col("address")
-    return addresses.toDF("address").groupBy(_block(address).alias("block")).agg(F.bit_or(_bits(address)).alias("bits"))
+    return addresses.toDF("address").groupBy(_block(address, n_blocks).alias("block")).agg(F.bit_or(_bits(address)).alias("bits"))
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, rules=RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, listed: DataFrame, rules=RULES, sent_blocks: int = SENT_BLOCKS) -> DataFrame:
     """A verdict for every page: page_id, host, path, rule and verdict, listed.
 
     Reads ``page_id`` and ``url`` of ``pages`` and the one column of ``listed``, addresses
@@ -90,18 +99,22 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules=RULES) -> DataFrame:
     one, a page is blocked if its canonical address is listed. A null url or one without
     ``://`` has an empty host and path, fits no rule, is never listed and is allowed.
     Repeated pages are judged row by row; repeats and nulls in the list change nothing.
+
+    The filter grows with the list. With more than ``sent_blocks`` words it is joined by
+    block instead of being sent to every executor.
     """
-    addresses = listed.toDF("url").select(canonical(F.col("url")).alias("address")).where("address != ''").distinct()
+    addresses = settled(listed.toDF("url").select(canonical(F.col("url")).alias("address")).where("address != ''").distinct())
+    n_blocks = filter_blocks(addresses.count())
+    words = settled(bloom_filter(addresses, n_blocks))
     url = F.col("url")
     seen = pages.select("page_id", host(url).alias("host"), path(url).alias("path"), canonical(url).alias("canonical"))
-    seen = seen.withColumn("page_block", _block(F.col("canonical")))
-    passed = seen.join(F.broadcast(bloom_filter(addresses)), F.col("page_block") == F.col("block"), "left")
+    seen = seen.withColumn("page_block", _block(F.col("canonical"), n_blocks))
+    passed = seen.join(F.broadcast(words) if n_blocks <= sent_blocks else words, F.col("page_block") == F.col("block"), "left")
     own = _bits(F.col("canonical"))
-    maybe = F.coalesce(F.col("bits").bitwiseAND(own) == own, F.lit(False))
-    # Pages that can't be listed get a null key, which joins nothing and needs no look at the list.
-    keyed = passed.withColumn("maybe", F.when(maybe, F.col("canonical")))
-    found = keyed.join(addresses, F.col("maybe") == F.col("address"), "left")
-    judged = F.coalesce(rule_for(F.col("host"), F.col("path"), rules, lambda r: r[0]), F.when(F.col("address").isNotNull(), "block").otherwise("allow"))
-    return found.select(
-        "page_id", "host", "path", rule_for(F.col("host"), F.col("path"), rules).cast("string").alias("rule"), judged.alias("verdict"), F.col("address").isNotNull().alias("listed")
-    )
+    passed = passed.withColumn("maybe", F.coalesce(F.col("bits").bitwiseAND(own) == own, F.lit(False)))
+    # Only pages that may be listed meet the list; the others stay where they are.
+    found = passed.where("maybe").join(addresses, F.col("canonical") == F.col("address"), "left").withColumn("listed", F.col("address").isNotNull())
+    columns = ("page_id", "host", "path", "listed")
+    judged = found.select(*columns).union(passed.where("not maybe").withColumn("listed", F.lit(False)).select(*columns))
+    verdict = F.coalesce(rule_for(F.col("host"), F.col("path"), rules, lambda r: r[0]), F.when(F.col("listed"), "block").otherwise("allow"))
+    return judged.select("page_id", "host", "path", rule_for(F.col("host"), F.col("path"), rules).cast("string").alias("rule"), verdict.alias("verdict"), "listed")
