@@ -1,7 +1,7 @@
 """Personal data and secrets replaced by invented ones of the same kind.
 
 A replacement follows from a key and the value alone, so a value has the same one in every
-document, and looks like it: digits stay digits, letters keep their case and script, given names
+document and in each of its spellings, and looks like it: digits stay digits, letters keep their case and script, given names
 their gender. Replacements are checked over the whole corpus: no two values share
 one, and none is a value that occurs.
 
@@ -60,6 +60,8 @@ KINDS = {
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[3-6][0-9]{3}([ -])[0-9]{4}\g[0-9]{4}\g[0-9]{4})(?![0-9])",
 }
+#: How a phone number begins that names its country.
+_COUNTRY_CODE = r"^(?:\+[0-9]{1,3}(?=[ .(-])(?:[ .-]?\(0\))?|\+1(?=[0-9]{10}$)|1[ .-](?=\(?[0-9]{3}\)?[ .-]))"
 #: Every text with a value of some kind or a person has one of these.
 _HINT = rf"[@0-9]|AKIA|gh[pousr]_|sk-|{_PERSON}"
 
@@ -99,10 +101,11 @@ def _groups() -> dict[str, int]:
 
 
 def found_values(text: Column) -> Column:
-    """The values in a text in order: an array of (kind, value)."""
+    """The values in a text in order: an array of (kind, value). A card without a valid check digit is a mere ``number``."""
     by_kind = {kind: F.regexp_extract_all(text, F.lit(_pattern()), F.lit(group)) for kind, group in _groups().items()}
     zipped = F.arrays_zip(*[values.alias(kind) for kind, values in by_kind.items()])
-    kind = lambda x: F.coalesce(*[F.when(x[k] != "", F.lit(k)) for k in by_kind])
+    no_card = lambda x: (x["card"] != "") & ~F.call_function("luhn_check", F.regexp_replace(x["card"], "[ -]", ""))
+    kind = lambda x: F.when(no_card(x), "number").otherwise(F.coalesce(*[F.when(x[k] != "", F.lit(k)) for k in by_kind]))
     return F.transform(zipped, lambda x: F.struct(kind(x).alias("kind"), F.concat(*[x[k] for k in by_kind]).alias("value")))
 
 
@@ -116,6 +119,34 @@ def found_names(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(people, lambda p: F.concat(named(given(p), p, _NAME + later), named(F.lit("surname"), p, _NAME + later.replace("?=", "?!"))))))
 
 
+def one_spelling(kind: Column, value: Column) -> Column:
+    """The value as all its spellings are keyed.
+
+    Case in e-mail addresses and separators in numbers don't count. A phone number has its country code
+    apart; of those without one, only the form 212-555-0142 tells the country (1).
+    """
+    code = F.regexp_extract(value, _COUNTRY_CODE, 0)
+    national = F.regexp_replace(F.substring(value, F.length(code) + 1, F.length(value)), "[^0-9]", "")
+    country = F.when(code != "", F.regexp_extract(code, "[0-9]+", 0)).when(value.rlike(r"^\(?[2-9][0-9]{2}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}$"), "1")
+    return (
+        F.when(kind == "email", F.lower(value))
+        .when(kind == "phone", F.coalesce(F.concat(F.lit("+"), country, F.lit(" "), national), national))
+        .when(kind.isin("card", "account"), F.regexp_replace(value, "[ -]", ""))
+        .otherwise(value)
+    )
+
+
+def spelled_like(kind: Column, value: Column, new: Column) -> Column:
+    """A surrogate of ``one_spelling`` with the capitals, separators and country code of the value it replaces."""
+    letters = lambda text: F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    capitals = F.array_join(F.zip_with(letters(new), letters(F.substring_index(value, "@", 1)), lambda n, v: F.when(v.rlike(r"\p{Lu}"), F.upper(n)).otherwise(n)), "")
+    code = F.when(kind == "phone", F.regexp_extract(value, _COUNTRY_CODE, 0)).otherwise("")
+    start = F.struct(code.alias("out"), F.regexp_replace(new, r"^\+[0-9]{1,3} ", "").alias("left"))
+    fill = lambda a, c: F.when(c.rlike("[0-9A-Z]"), F.struct(F.concat(a["out"], F.substring(a["left"], 1, 1)).alias("out"), F.substring(a["left"], F.lit(2), F.length(a["left"])).alias("left"))).otherwise(F.struct(F.concat(a["out"], c).alias("out"), a["left"].alias("left")))
+    filled = F.aggregate(letters(F.substring(value, F.length(code) + 1, F.length(value))), start, fill, lambda a: F.concat(a["out"], a["left"]))
+    return F.when(kind == "email", F.when(value == F.upper(value), F.upper(new)).otherwise(capitals)).when(kind.isin("phone", "card", "account"), filled).otherwise(new)
+
+
 def _other_initials(letters: Column, key: str) -> Column:
     """Capital letters exchanged for others, which the key decides."""
     mixed = [sorted(letters, key=lambda c: sha256(f"{key}\n{c}".encode()).digest()) for letters in _ALPHABETS]
@@ -164,9 +195,13 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         body = F.transform(F.sequence(F.lit(1), attempt + 3), lambda k: F.element_at(syllables, F.pmod(number(k * 2), F.size(syllables)) + 1))
         return F.concat(first, F.array_join(body, ""), F.coalesce(*[F.when(kind == k, e) for k, e in endings.items()]))
 
+    with_check_digit = lambda body: F.concat(body, F.element_at(F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.call_function("luhn_check", F.concat(body, d))), 1))
+    card = once(shaped(F.concat(F.substring(value, F.lit(2), F.length(value)), F.repeat(F.lit("0"), longer))), with_check_digit)
+
     return (
         F.when(kind == "email", F.concat(shaped(F.concat(F.substring_index(value, "@", 1), F.repeat(F.lit("x"), attempt), F.regexp_extract(value, r"(@.*)\.[^.]*$", 1))), F.lit(".example")))
         .when(kind == "address", octets)
+        .when(kind == "card", card)
         .when(kind.isin(*NAME_KINDS), F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
         .when((kind == "secret") & value.rlike("^[0-9a-fA-F]+$"), shaped(F.concat(value, F.repeat(F.lit("0"), longer)), "abcdef"))
         .otherwise(F.concat(prefix, shaped(F.concat(rest, F.repeat(F.lit("0"), longer)))))
@@ -217,11 +252,13 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     # Rows equal in id and text have the same values, so they can share a key.
     doc = F.struct("doc_id", F.xxhash64("text").alias("text"))
     found = hinted.select(doc.alias("doc"), F.posexplode(F.concat(found_values(F.col("text")), found_names(F.col("text")))).alias("at", "v"))
-    places = settled(found.select("doc", "at", "v.kind", "v.value").distinct())
-    table = surrogate_table(_with_one_kind(places), key).select(_family(F.col("kind")).alias("family"), "value", "surrogate")
+    places = settled(found.select("doc", "at", "v.kind", one_spelling(F.col("v.kind"), F.col("v.value")).alias("value"), F.col("v.value").alias("written")).distinct())
+    table = surrogate_table(_with_one_kind(places.where("kind <> 'number'")), key).select(_family(F.col("kind")).alias("family"), "value", "surrogate")
     name = F.col("family") == "name"
-    new = places.withColumn("family", _family(F.col("kind"))).join(table, ["family", "value"]).groupBy("doc").agg(
-        F.sort_array(F.collect_list(F.when(~name, F.struct("at", "surrogate")))).alias("new"),
+    written = F.coalesce(spelled_like(F.col("kind"), F.col("written"), F.col("surrogate")), F.col("written"))
+    new = places.withColumn("family", _family(F.col("kind"))).join(table, ["family", "value"], "left").groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.when(~name, F.struct("at", written.alias("surrogate"))))).alias("new"),
+        F.count_if(~name & F.col("surrogate").isNotNull()).alias("n_new"),
         F.map_from_entries(F.collect_set(F.when(name, F.struct("value", "surrogate")))).alias("names"),
     )
 
@@ -233,5 +270,5 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     renamed = F.transform("parts", lambda pieces: F.array_join(F.flatten(F.transform(pieces, lambda p: F.array(p["before"], p["word"]))), ""))
     hits = F.aggregate(F.flatten("parts"), F.lit(0), lambda n, p: n + p["hits"])
     text = F.when(F.col("new").isNull(), F.col("text")).when(F.col("parts").isNull(), rebuilt(between)).otherwise(rebuilt(renamed))
-    changed = changed.select("doc_id", text.alias("text"), (F.coalesce(F.size("new"), F.lit(0)) + F.coalesce(hits, F.lit(0))).alias("n_replaced"))
+    changed = changed.select("doc_id", text.alias("text"), (F.coalesce(F.col("n_new"), F.lit(0)) + F.coalesce(hits, F.lit(0))).alias("n_replaced"))
     return changed.union(own.where(~hint).select("doc_id", "text", F.lit(0).alias("n_replaced")))

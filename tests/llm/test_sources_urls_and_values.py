@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 from ipaddress import ip_address
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartera.llm import quality_classifier, source_mix, surrogates, url_filter
@@ -91,6 +93,29 @@ def test_filter_passes_everything_listed(spark):
     assert found.where("listed <> (page_id % 2 = 0)").isEmpty() and found.count() == 20_000
 
 
+@pytest.mark.parametrize("sent_blocks", [0, url_filter.SENT_BLOCKS])
+def test_listed_pages_by_brute_force(spark, sent_blocks):
+    rng = random.Random(4)
+    made = lambda: f"http{rng.choice(['', 's'])}://{rng.choice(['', 'www.', 'm.'])}h{rng.randrange(40)}.info/p{rng.randrange(60)}{rng.choice(['', '/', '.html'])}{rng.choice(['', '?utm_id=7', '#x'])}"
+    plain = lambda url: re.sub(r"^https?://(www\.|m\.)?|(/|\.html)?([?#].*)?$", "", url)
+    urls, listed = [made() for _ in range(6000)], [made() for _ in range(500)]
+    blocked = {plain(url) for url in listed}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    # Small partitions stay apart, so that it shows where the pages go.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        judged = url_filter.judge_urls(pages, spark.createDataFrame([(url,) for url in listed], "url string"), sent_blocks=sent_blocks)
+        found = judged.withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == len(urls) and {r.page_id for r in found if r.listed} == {i for i, url in enumerate(urls) if plain(url) in blocked}
+    assert max(Counter(r.part for r in found).values()) < len(urls) / 2
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     text = "Write to Mr John Smith, Mrs Anna Smith or г-н Иван Петров: ann.b@mail.org, +1 (017) 555-7713, 10.1.2.3, 4111111111111111, token 04dbebab91ab85687d33eeaaf9ac699e1188f962. Mr Smith, in 1999, paid 12.50."
     docs = spark.createDataFrame([(1, text), (2, "Again ann.b@mail.org and 10.1.2.3"), (3, "Nothing to hide in 2024.")], "doc_id long, text string")
@@ -103,6 +128,26 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert found[2] == f"Again {shape[7]} and {shape[9]}" and found[3] == "Nothing to hide in 2024."
 
 
+def test_spellings_of_one_value_share_a_surrogate(spark):
+    texts = [
+        "ann.b@mail.org", "Ann.B@mail.org", "ANN.B@MAIL.ORG", "+1 (212) 555-0142", "212-555-0142", "212.555.0142", "1-212-555-0142", "+49 30 1234567", "+49 (0)30 1234567",
+        "4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "1700000000000", "4111111111111112",
+    ]
+    found = surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()
+    new = [r.text for r in sorted(found)]
+    shape = lambda text: re.sub("[0-9]", "9", text)
+    digits = lambda text: re.sub("[^0-9]", "", text)
+    assert new[0] == new[1].lower() == new[2].lower() and new[0].islower() and new[2].isupper() and new[1][0].isupper() and new[1][4].isupper()
+    assert [shape(t) for t in new[3:12]] == [shape(t) for t in texts[3:12]]
+    assert len({digits(t)[-10:] for t in new[3:7]}) == 1 and new[3].startswith("+1 (") and new[6].startswith("1-")
+    assert new[7].startswith("+49 ") and new[8] == new[7].replace("+49 ", "+49 (0)")
+    assert len({digits(t) for t in new[9:12]}) == 1 and new[12].replace(" ", "") == new[13]
+    number = [int(c) for c in reversed(new[10])]
+    assert (sum(number[::2]) + sum(sum(divmod(2 * n, 10)) for n in number[1::2])) % 10 == 0
+    # Neither a time stamp nor a number with a wrong check digit is a card.
+    assert new[14:] == texts[14:] and not set(new[:14]) & set(texts) and [r.n_replaced for r in sorted(found)] == [1] * 14 + [0] * 2
+
+
 def test_surrogates_stay_distinct(spark):
     values = spark.range(100, 900).select(F.lit("social").alias("kind"), F.concat(F.lit("1-"), F.col("id").cast("string")).alias("value"))
     table = surrogates.surrogate_table(values, "key").collect()
