@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 
 from cartera.functions.dates import date_of, valid_date
 from cartera.operators.filters import approved, reportable
-from cartera.operators.running import running_totals
+from cartera.operators.running import dealt, running_totals
 from cartera.sources.schemas import SALE_KEY
 
 SUM_TYPE = "decimal(28,2)"
 # Receipts whose running totals one task computes: so many consecutive ids of a tenant.
-RECEIPT_BLOCK = 1_000_000
+RECEIPT_BLOCK = 10_000_000
+# Average installments in a cell of a sale's line of money.
+CELL_INSTALLMENTS = 8
 
 
 def payable_installments(tabla_pagos: DataFrame) -> DataFrame:
-    """What can take money: rows of one due date and number are one installment, those without an amount are none."""
-    return (
-        tabla_pagos.where("fecha_pago IS NOT NULL")
-        .groupBy(*SALE_KEY, date_of("fecha_pago").alias("fecha_vence"), "numero_pago")
-        .agg(F.sum("pago_total").cast(SUM_TYPE).alias("monto"))
-        .where("monto > 0")
+    """What can take money: rows of one due date and number are one installment, those without an amount are none.
+
+    A sale's installments of one year (``anio``) lie together in order, so that what is summed by year needs no other shuffle or sorting.
+    """
+    due = tabla_pagos.where("fecha_pago IS NOT NULL").select(
+        *SALE_KEY, F.year("fecha_pago").alias("anio"), date_of("fecha_pago").alias("fecha_vence"), F.col("numero_pago").isNull().alias("sin_numero"), "numero_pago", "pago_total"
     )
+    one = Window.partitionBy(*SALE_KEY, "anio", "fecha_vence", "sin_numero", "numero_pago").orderBy("numero_pago")
+    total = F.sum("pago_total").over(one.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).cast(SUM_TYPE)
+    summed = dealt(due, *SALE_KEY, "anio").select(*due.columns, total.alias("monto"), F.row_number().over(one).alias("fila"))
+    return summed.where("fila = 1 AND monto > 0").drop("pago_total", "fila")
 
 
 def receipt_allocation(ingreso: DataFrame, tabla_pagos: DataFrame) -> DataFrame:
@@ -33,34 +39,37 @@ def receipt_allocation(ingreso: DataFrame, tabla_pagos: DataFrame) -> DataFrame:
     the sum received from one point to another, back again when it is a reversal. What they share
     is what the receipt pays. What no installment takes has a NULL date and number.
 
-    Stretches meet in cells as wide as the sale's average installment, so that receipts aren't
-    compared with all installments of their sale and a very large sale spreads over many tasks.
+    Stretches meet in cells as wide as a few of the sale's average installments: most lie in one
+    cell, receipts aren't compared with all installments of a very large sale, and such a sale
+    spreads over many tasks.
     """
     installments = payable_installments(tabla_pagos)
-    schedules = installments.groupBy(*SALE_KEY).agg(F.sum("monto").cast(SUM_TYPE).alias("exigible"), F.avg("monto").cast("double").alias("celda"))
+    width = F.avg("monto").cast("double") * CELL_INSTALLMENTS
+    schedules = installments.groupBy(*SALE_KEY).agg(F.sum("monto").cast(SUM_TYPE).alias("exigible"), width.alias("celda"))
     cell = lambda level: F.floor(F.col(level).cast("double") / F.col("celda"))
     cells = lambda first, last: F.sequence(cell(first), cell(last))
 
-    order = ["fecha_vence", F.asc_nulls_last("numero_pago")]
-    due = running_totals(installments, SALE_KEY, F.year("fecha_vence"), order, {"hasta": "monto"}).join(schedules, list(SALE_KEY))
+    order = ["fecha_vence", "sin_numero", "numero_pago"]
+    due = running_totals(installments, SALE_KEY, F.col("anio"), order, {"hasta": "monto"}, schedules)
     due = due.withColumns({"desde": (F.col("hasta") - F.col("monto")).cast(SUM_TYPE), "hasta": F.col("hasta").cast(SUM_TYPE)})
     due = due.select(*SALE_KEY, "fecha_vence", "numero_pago", "desde", "hasta", cell("desde").alias("n_desde"), F.explode(cells("desde", "hasta")).alias("n"))
+    due = due.withColumn("empieza", F.col("n") == F.col("n_desde")).drop("n_desde")
 
     receipts = approved(ingreso).where("monto_ingresado IS NOT NULL AND id_venta IS NOT NULL").select(*SALE_KEY, "id_ingreso", "monto_ingresado")
-    receipts = running_totals(receipts, SALE_KEY, F.expr(f"id_ingreso div {RECEIPT_BLOCK}"), ["id_ingreso"], {"recibido": "monto_ingresado"})
+    receipts = running_totals(receipts, SALE_KEY, F.expr(f"id_ingreso div {RECEIPT_BLOCK}"), ["id_ingreso"], {"recibido": "monto_ingresado"}, schedules)
     # The sum received can fall below 0 or exceed the schedule; installments only take what lies between.
     taken = lambda level: F.greatest(F.lit(0), F.least(level, F.coalesce("exigible", F.lit(0)))).cast(SUM_TYPE)
-    paid = receipts.join(schedules, list(SALE_KEY), "left").withColumns(
-        {"antes": taken(F.col("recibido") - F.col("monto_ingresado")), "despues": taken(F.col("recibido"))}
-    )
-    paid = paid.withColumns({"a": F.least("antes", "despues"), "b": F.greatest("antes", "despues"), "resto": F.col("monto_ingresado") - F.col("despues") + F.col("antes")})
+    paid = receipts.withColumns({"antes": taken(F.col("recibido") - F.col("monto_ingresado")), "despues": taken(F.col("recibido"))})
+    paid = paid.withColumns({"a": F.least("antes", "despues"), "b": F.greatest("antes", "despues"), "resto": (F.col("monto_ingresado") - F.col("despues") + F.col("antes")).cast(SUM_TYPE)})
     # One row for the part that no installment takes, without a cell, and one for each cell of the rest.
-    places = F.when(F.col("a") < F.col("b"), F.concat(F.array(F.lit(None)), cells("a", "b"))).otherwise(F.array(F.lit(None)))
+    nowhere = F.when(F.col("resto") != 0, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<bigint>"))
+    places = F.when(F.col("a") < F.col("b"), F.concat(nowhere, cells("a", "b"))).otherwise(nowhere)
     paid = paid.select(*SALE_KEY, "id_ingreso", "a", "b", "resto", (F.col("antes") < F.col("despues")).alias("abono"), cell("a").alias("n_a"), F.explode(places).alias("n"))
+    paid = paid.withColumn("comienza", F.col("n") == F.col("n_a")).withColumn("resto", F.when(F.col("n").isNull(), F.col("resto"))).drop("n_a")
 
     start, end = F.greatest("a", "desde"), F.least("b", "hasta")
-    # A pair that shares several cells counts in the first of them.
-    shares = (F.col("n") == F.greatest("n_a", "n_desde")) & (start < end)
+    # A pair that shares several cells counts in the first of them, where one of the two begins.
+    shares = (F.col("comienza") | F.col("empieza")) & (start < end)
     amount = F.when(F.col("n").isNull(), F.col("resto")).when(shares, F.when(F.col("abono"), end - start).otherwise(start - end))
     applied = (*SALE_KEY, "id_ingreso", "fecha_vence", "numero_pago", "aplicado")
     allocated = paid.join(due, [*SALE_KEY, "n"], "left").withColumn("aplicado", amount.cast(SUM_TYPE)).select(*applied)

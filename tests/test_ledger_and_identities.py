@@ -49,6 +49,39 @@ def test_money_below_zero_and_sales_without_a_schedule(spark):
     }
 
 
+def _without_broadcasts(spark, build):
+    """The optimized and the physical plan as for tables too large to be sent to every task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plans = build()._jdf.queryExecution()
+        return plans.optimizedPlan().toString(), plans.executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_receipts_and_installments_are_not_shuffled_by_sale(spark):
+    ingreso, tabla_pagos = table(spark, "ingreso", [_receipt(1, 5)]), table(spark, "tabla_pagos", [_due(1, "2024-01-31", 100)])
+    plan = _without_broadcasts(spark, lambda: ledger.receipt_allocation(ingreso, tabla_pagos))[0]
+    # What a sale has as a whole meets the sums of its parts, never its single rows.
+    by_sale = [line for line in plan.splitlines() if "Join" in line and line.count(" = ") == 2]
+    assert by_sale and all("_antes_" not in line and "LeftOuter" in line for line in by_sale)
+
+
+def test_running_totals_sort_the_rows_once(spark):
+    df = spark.createDataFrame([("a", 1, 2)], "k string, n int, v int")
+    plan = _without_broadcasts(spark, lambda: running_totals(df, ["k"], F.expr("n div 7"), ["n"], {"t": "v"}))[1]
+    # The rows, and the parts' sums: once to add them up, once to meet the rows.
+    assert plan.count("Sort [") == 3
+
+
+def test_running_totals_with_figures_of_the_group(spark):
+    df = spark.createDataFrame([("a", 1, 2), ("a", 9, 3), ("b", 1, 4)], "k string, n int, v int")
+    beside = spark.createDataFrame([("a", "x")], "k string, of string")
+    got = running_totals(df, ["k"], F.expr("n div 7"), ["n"], {"t": "v"}, beside).select("k", "n", "t", "of").collect()
+    assert {tuple(r) for r in got} == {("a", 1, 2, "x"), ("a", 9, 5, "x"), ("b", 1, 4, None)}
+
+
 def test_running_totals_across_parts(spark):
     random.seed(3)
     rows = [(random.choice("ab"), n, random.choice([None, *range(9)])) for n in range(200)]
