@@ -89,9 +89,12 @@ def sale_ledger(venta: DataFrame, tabla_pagos: DataFrame, ingreso: DataFrame) ->
     """
     charges = tabla_pagos.select(*SALE_KEY, date_of("fecha_pago").alias("fecha"), F.lit("cargo").alias("movimiento"), F.col("numero_pago").cast("long").alias("numero"), F.col("pago_total").alias("monto"))
     payments = approved(ingreso).select(*SALE_KEY, valid_date("fecha_ingreso"), F.lit("abono"), "id_ingreso", "monto_ingresado")
-    moves = charges.union(payments).join(reportable(venta).select(*SALE_KEY), list(SALE_KEY), "left_semi")
-    # Summed by day first, so that a window sees one row for each day of a sale.
-    days = moves.where("fecha IS NOT NULL").groupBy(*SALE_KEY, "fecha").agg(F.coalesce(F.sum(_signed(F.col("monto"))), F.lit(0)).alias("neto"))
-    upto = Window.partitionBy(*SALE_KEY).orderBy("fecha").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    balances = days.select(*SALE_KEY, "fecha", F.sum("neto").over(upto).cast(SUM_TYPE).alias("saldo"))
-    return moves.join(balances, [*SALE_KEY, "fecha"], "left").select(*SALE_KEY, "fecha", "movimiento", "numero", "monto", "saldo")
+    moves = charges.union(payments)
+    # Summed by day before anything is brought together by sale: one sale may have a large share of all rows, but not of all days.
+    days = moves.groupBy(*SALE_KEY, "fecha").agg(F.coalesce(F.sum(_signed(F.col("monto"))), F.lit(0)).alias("neto"))
+    upto = Window.partitionBy(*SALE_KEY).orderBy(F.asc_nulls_last("fecha")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = F.when(F.col("fecha").isNotNull(), F.sum("neto").over(upto).cast(SUM_TYPE)).alias("saldo")
+    balances = dealt(days, *SALE_KEY).select(*SALE_KEY, F.col("fecha").alias("dia"), balance).join(reportable(venta).select(*SALE_KEY), list(SALE_KEY), "left_semi")
+    balances = balances.withColumnsRenamed({c: f"de_{c}" for c in SALE_KEY})
+    same_day = [F.col(c) == F.col(f"de_{c}") for c in SALE_KEY] + [F.col("fecha").eqNullSafe(F.col("dia"))]
+    return moves.join(balances, same_day).select(*SALE_KEY, "fecha", "movimiento", "numero", "monto", "saldo")

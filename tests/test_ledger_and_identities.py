@@ -68,6 +68,12 @@ def test_receipts_and_installments_are_not_shuffled_by_sale(spark):
     assert by_sale and all("_antes_" not in line and "LeftOuter" in line for line in by_sale)
 
 
+def test_ledger_rows_are_summed_by_day_before_they_meet_their_sale(spark):
+    venta, ingreso, tabla_pagos = table(spark, "venta", [sale(1)]), table(spark, "ingreso", [_receipt(1, 5)]), table(spark, "tabla_pagos", [_due(1, "2024-01-31", 100)])
+    plan = _without_broadcasts(spark, lambda: ledger.sale_ledger(venta, tabla_pagos, ingreso))[0]
+    assert plan.count("Join LeftSemi") == 1 and "Aggregate" in plan[plan.index("Join LeftSemi") : plan.rindex("Union")]
+
+
 def test_running_totals_sort_the_rows_once(spark):
     df = spark.createDataFrame([("a", 1, 2)], "k string, n int, v int")
     plan = _without_broadcasts(spark, lambda: running_totals(df, ["k"], F.expr("n div 7"), ["n"], {"t": "v"}))[1]
