@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartera.functions.dates import date_of, valid_date
 from cartera.operators.filters import approved, reportable
-from cartera.operators.running import running_totals
+from cartera.operators.running import dealt, running_totals
 from cartera.plans.reports import aging_buckets
 from cartera.sources.schemas import SALE_KEY
 
@@ -22,14 +22,17 @@ def missed_payment_streaks(venta: DataFrame, tabla_pagos: DataFrame, as_of: dt.d
     have as many paid ones before them.
     """
     latest = F.max(F.struct(F.col("fecha_pago").alias("vence"), F.col("saldo_pago_total").alias("saldo"))).alias("fila")
+    complete = tabla_pagos.where("numero_pago IS NOT NULL AND fecha_pago IS NOT NULL AND saldo_pago_total IS NOT NULL")
     installments = (
-        tabla_pagos.where("numero_pago IS NOT NULL AND fecha_pago IS NOT NULL AND saldo_pago_total IS NOT NULL")
+        dealt(complete.select(*SALE_KEY, "numero_pago", "fecha_pago", "saldo_pago_total"), *SALE_KEY, "numero_pago")
         .groupBy(*SALE_KEY, "numero_pago")
         .agg(latest)
         .select(*SALE_KEY, "numero_pago", date_of("fila.vence").alias("fecha_vence"), (F.col("fila.saldo") == 0).cast("int").alias("pagada"))
         .where(F.col("fecha_vence") < F.lit(as_of))
     )
-    installments = running_totals(installments, SALE_KEY, F.year("fecha_vence"), ["fecha_vence", "numero_pago"], {"pagadas": "pagada"})
+    # By quarter, as one sale may have a large share of all installments.
+    installments = dealt(installments.withColumn("trimestre", F.trunc("fecha_vence", "quarter")), *SALE_KEY, "trimestre")
+    installments = running_totals(installments, SALE_KEY, F.col("trimestre"), ["fecha_vence", "numero_pago"], {"pagadas": "pagada"})
     runs = installments.groupBy(*SALE_KEY, "pagadas").agg(
         F.count_if(F.col("pagada") == 0).alias("racha"), F.min(F.when(F.col("pagada") == 0, F.col("fecha_vence"))).alias("desde")
     )
