@@ -4,7 +4,7 @@ Every source gets a target share of the corpus. Sainte-Laguë apportionment
 turns the targets into whole numbers of equal blocks: block k of a source has the
 quotient ``target / (2k - 1)``, and the highest quotients win. The blocks are then
 filled from the source's documents in a seeded order, from the start again when a
-source gives more than it has.
+source gives more than it has. Small sources need small blocks to come near their targets.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from cartera.llm.texts import settled, words
 WEIGHTS = (1, 2, 3)
 #: A source gives at most this many times its own size.
 MOST_REPEATS = 3
-#: Words in a block.
-BLOCK_WORDS = 64
+#: Words in a block at most, and blocks that the smallest target holds at least, unless a block is one word.
+BLOCK_WORDS, LEAST_BLOCKS = 64, 100
 #: Documents of a source that are laid end to end in one group, about.
 GROUP_ROWS = 5_000
 
@@ -83,6 +83,9 @@ def mix_sources(docs: DataFrame, seed: int = 7, weights=WEIGHTS, most_repeats: i
     A null or blank text has size 0 and gives nothing; a null source is a source of its
     own, last in order. Rows with equal ids count on their own. The seed fixes the
     choice, so a rerun takes the same words.
+
+    A source gives whole blocks, cut only where it reaches its most repeats. Blocks have
+    ``block_words`` words, or fewer where the smallest target needs it.
     """
     sized = settled(docs.select("doc_id", F.col("source").cast("string").alias("source"), F.size(words(F.col("text"))).cast("long").alias("size")))
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
@@ -95,10 +98,11 @@ def mix_sources(docs: DataFrame, seed: int = 7, weights=WEIGHTS, most_repeats: i
     groups = laid.groupBy("source", "group").agg(F.sum("size").alias("group_size"))
     starts = groups.select("source", "group", F.coalesce(F.sum("group_size").over(groups_before), F.lit(0)).alias("group_start"))
 
-    quotas = block_quotas(source_targets(groups.groupBy("source").agg(F.sum("group_size").alias("source_size")), weights, most_repeats), block_words)
-    # Where whole blocks miss the target, the last one is cut or a part of one more is added: a small source has no whole one.
-    part = F.floor(F.col("target") + 0.5) - F.col("blocks") * block_words
-    given = F.least(F.col("blocks") * block_words + part, F.col("source_size") * most_repeats)
+    targets = source_targets(groups.groupBy("source").agg(F.sum("group_size").alias("source_size")), weights, most_repeats)
+    smallest = targets.where("target > 0").agg(F.min("target")).first()[0] or 0
+    block_words = max(1, min(block_words, int(smallest / LEAST_BLOCKS)))
+    given = F.least(F.col("blocks") * block_words, F.col("source_size") * most_repeats)
+    quotas = block_quotas(targets, block_words)
     plan = starts.withColumnRenamed("source", "of").join(quotas.withColumn("given", given), F.col("of").eqNullSafe(F.col("source"))).drop("of")
 
     laid = laid.withColumn("start", F.coalesce(F.sum("size").over(in_group), F.lit(0)))

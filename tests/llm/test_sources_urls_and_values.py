@@ -54,6 +54,14 @@ def test_small_sources_meet_their_targets_too(spark):
     assert taken["few"] == (18, 18.0) and all(abs(words - target) <= 1 for words, target in taken.values())
 
 
+def test_sources_give_whole_blocks(spark):
+    rows = [(i, "w " * 1000, "ab"[i % 2]) for i in range(20)]
+    taken = Counter()
+    for r in source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=50).collect():
+        taken[r.source] += r.taken
+    assert taken == {"a": 133 * 50, "b": 267 * 50}  # targets: 6666.7 and 13333.3
+
+
 def test_mixed_documents_hold_the_words_taken(corpus):
     words = lambda t: len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))
     taken = {r.doc_id: r.taken for r in source_mix.mix_sources(corpus).collect() if r.taken}
