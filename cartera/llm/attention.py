@@ -18,7 +18,7 @@ LEAD = bytes([PAD] * (BLOCK - 1) + [END])
 #: Blocks computed together; what they need fits in a processor's cache.
 TOGETHER = 64
 #: Blocks in one step of training.
-STEP = 16
+STEP = 32
 _SHAPES = {"query": (SYMBOLS, WIDTH), "key": (SYMBOLS, WIDTH), "value": (SYMBOLS, WIDTH), "out": (WIDTH, SYMBOLS), "place": (BLOCK, 2 * BLOCK)}
 #: A symbol sees itself and those before it, padding excepted. Weights stay so small that no exponential overflows.
 _CAUSAL = np.where(np.arange(2 * BLOCK) <= np.arange(BLOCK)[:, None] + BLOCK, 0, -1e9).astype("f4")
@@ -98,10 +98,12 @@ def gradient(weights: np.ndarray, table: np.ndarray, read: np.ndarray, wanted: n
     w = _named(weights)
     q, k, v, seen, total, mixed = _looked_at(w, read)
     seen /= total
-    wrong = np.exp(np.matmul(mixed, w["out"]) + table[read[:, BLOCK:]])
-    wrong /= -wrong.sum(-1, keepdims=True)
-    wrong.reshape(-1, SYMBOLS)[np.arange(wanted.size), wanted.ravel()] += 1
-    wrong *= (wanted != PAD)[..., None] / np.float32(max(1, np.count_nonzero(wanted != PAD)))
+    wrong = np.matmul(mixed, w["out"])
+    wrong += table[read[:, BLOCK:]]
+    np.exp(wrong, out=wrong)
+    counts = (wanted != PAD) / np.float32(max(1, np.count_nonzero(wanted != PAD)))
+    wrong *= (-counts / wrong.sum(-1))[..., None]
+    wrong.reshape(-1, SYMBOLS)[np.arange(wanted.size), wanted.ravel()] += counts.ravel()
     g = {}
     g["out"] = np.matmul(mixed.transpose(0, 2, 1), wrong).sum(0)
     of_mixed = np.matmul(wrong, w["out"].T)

@@ -5,8 +5,8 @@ share one. It predicts each symbol from those before it; an id's probability is
 its own among that symbol's ids. A word's probability mixes that of its ids with its frequency.
 
 Counts of words, ids and what follows what cover all training texts; they come from one table of
-distinct words, so each word is spelled once. The attention weights are trained where the data
-are: each task improves a copy on its part of a fixed share of the texts, and the copies are averaged.
+distinct words, so each word is spelled once. The attention weights learn from all training texts
+too, where the data are: each task improves a copy on its part of the texts, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from cartera.llm.attention import END, PAD, SYMBOLS
 from cartera.llm.texts import stored, whole_text
 from cartera.llm.tokens import LONGEST_WORD, parts, word_encoder
 
-#: One text in so many is held out from all learning, and one in so many of the others trains the attention weights.
-HELD_OUT, TRAINS = 10, 20
+#: One text in so many is held out from all learning.
+HELD_OUT = 10
 ROUNDS, RATE = 3, 0.01
 #: Words of at least this share of all tokens are sent to every task: a million at most.
 COMMON = 1e-6
@@ -174,10 +174,11 @@ def _blocks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def train(texts: DataFrame, table: np.ndarray, rounds: int = ROUNDS, rate: float = RATE) -> np.ndarray:
     """Attention weights learned from the column ``symbols``, each task on its own rows.
 
-    After each round all tasks go on from their average, weighted by what they read.
+    Every text is read in one round, by the number in its column ``turn``. After each round all
+    tasks go on from their average, weighted by what they read.
     """
     weights = attention.initial_weights()
-    for _ in range(rounds):
+    for turn in range(rounds):
 
         def learned(batches, start=weights):
             trainer, n = attention.Trainer(start, table, rate), 0
@@ -188,7 +189,7 @@ def train(texts: DataFrame, table: np.ndarray, rounds: int = ROUNDS, rate: float
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(start))), pa.array(trainer.weights * np.float64(n), pa.float64()), pa.array(np.full(len(start), n))], ["i", "x", "n"])
 
-        mean = texts.select("symbols").mapInArrow(learned, "i long, x double, n long").groupBy("i").agg((F.sum("x") / F.sum("n")).alias("x")).toArrow()
+        mean = texts.where(F.col("turn") % rounds == turn).select("symbols").mapInArrow(learned, "i long, x double, n long").groupBy("i").agg((F.sum("x") / F.sum("n")).alias("x")).toArrow()
         if mean.num_rows:
             weights = np.zeros(len(weights), "f4")
             weights[mean.column("i").to_numpy()] = mean.column("x").to_numpy()
@@ -242,9 +243,10 @@ def lm_scores(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def in_symbols(batches):
         for part in (part for batch in batches for part in parts(batch)):
             tokens, ends = _tokens(part)
-            yield pa.RecordBatch.from_arrays([pa.array(_joined(without_counts.value.spell(tokens)[0], ends), pa.binary())], ["symbols"])
+            yield pa.RecordBatch.from_arrays([part.column("turn"), pa.array(_joined(without_counts.value.spell(tokens)[0], ends), pa.binary())], ["turn", "symbols"])
 
-    weights = train(stored(taught.where(share("trains ") % TRAINS == 0).select("text").mapInArrow(in_symbols, "symbols binary"), "symbols"), table)
+    turns = taught.select("text", share("trains ").alias("turn"))
+    weights = train(stored(turns.mapInArrow(in_symbols, "turn long, symbols binary"), "symbols"), table)
 
     common = counts.where((F.col("n") >= COMMON * n_tokens) & (F.octet_length("word") <= LONGEST_WORD)).toArrow()
     common = dict(zip(common.column("word").cast(pa.binary()).to_pylist(), map(float, common.column("n").to_pylist()))) | {TEXT_END: float(n_texts)}

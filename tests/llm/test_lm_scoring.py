@@ -81,3 +81,17 @@ def test_learns_what_context_tells(spark, tokenizers_dir):
     found = lm_scoring.lm_scores(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), tokenizers_dir + "/byte_bpe_50k.json")
     held = found.where("held_out").selectExpr("sum(score) / sum(n_tokens) AS s", "sum(base_score) / sum(n_tokens) AS b").first()
     assert held.b == pytest.approx(-1.02, abs=0.02) and held.s > held.b + 0.08
+
+
+def test_attention_learns_from_every_training_text(spark, corpus, tokenizers_dir, monkeypatch):
+    read = []
+    train = lm_scoring.train
+
+    def watched(texts, table, rounds=lm_scoring.ROUNDS):
+        read.extend(r.n for r in (texts.where(f"turn % {rounds} = {turn}").selectExpr("count(*) AS n").first() for turn in range(rounds)))
+        return train(texts, table, rounds)
+
+    monkeypatch.setattr(lm_scoring, "train", watched)
+    lm_scoring.lm_scores(corpus, tokenizers_dir + "/byte_bpe_50k.json")
+    held = sum(zlib.crc32(str(r.doc_id).encode()) % 10 == 0 for r in corpus.collect())
+    assert sum(read) == corpus.count() - held and all(read)
