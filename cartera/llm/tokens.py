@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 
 #: The last space before a word. No token of a tokenizer that parts texts into words reaches over it.
 BEFORE_WORD = re.compile(r" (?=\S)")
-#: Words whose ids a worker remembers before it forgets those not met since as many words ago, and the longest of them: some 150 MB.
-REMEMBERED_WORDS, LONGEST_WORD = 400_000, 64
+#: Words whose ids a worker remembers before it forgets those not met since as many words ago, and the longest of them: some 300 MB.
+REMEMBERED_WORDS, LONGEST_WORD = 800_000, 64
 #: Bytes of text that are encoded together, about.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 22
 
 
 def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -77,26 +77,56 @@ class WordEncoder:
     def _joined(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, little-endian unsigned 32-bit."""
-        parted = [text.split(" ") for text in texts]
-        new = set().union(*[words[1:] for words in parted]).difference(self.known)
-        if no_words := {word for word in new if not word or word[0].isspace()}:
-            # Known words begin with no space, so only texts with these need the exact, slower way.
-            parted = [words if no_words.isdisjoint(words[1:]) else BEFORE_WORD.split(text) for words, text in zip(parted, texts)]
-            new = set().union(*[words[1:] for words in parted]).difference(self.known)
-        self.known.update((word, self.older[word]) for word in new.intersection(self.older))
-        self.known.update(self.fresh_words(list(new.difference(self.known))))
-        firsts = list({words[0] for words in parted})
-        first_ids = dict(zip(firsts, self.fresh(firsts)))
-        ids = [first_ids[words[0]] + b"".join(map(self.known.__getitem__, words[1:])) for words in parted]
-        for word in new:
-            if len(word) > LONGEST_WORD:
-                del self.known[word]
+    def encode_column(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
+        texts = pc.fill_null(texts, "")
+        words = pc.split_pattern(texts, " ")
+        coded, firsts = words.flatten().dictionary_encode(), words.offsets.to_numpy()[:-1]
+        spelled = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # A space before a space or at the end doesn't begin a word; texts with such need the exact, slower way.
+        no_word = np.array([not word or word[0].isspace() for word in spelled], bool)
+        odd = no_word[coded.indices.to_numpy()]
+        odd[firsts] = False
+        if odd.any():
+            rows = np.unique(np.searchsorted(firsts, np.flatnonzero(odd), "right") - 1)
+            order = np.arange(len(texts))
+            order[rows] = len(texts) + np.arange(len(rows))
+            parted = pa.array([BEFORE_WORD.split(text) for text in texts.take(pa.array(rows)).to_pylist()], words.type)
+            words = pa.concat_arrays([words, parted]).take(pa.array(order))
+            coded, firsts = words.flatten().dictionary_encode(), words.offsets.to_numpy()[:-1]
+            spelled = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        index = coded.indices.to_numpy().copy()
+        first_words, index_of_first = np.unique(index[firsts], return_inverse=True)
+        index[firsts] = len(spelled) + index_of_first
+        ids = self._of_words(spelled) + self.fresh([spelled[i] for i in first_words.tolist()])
+        found = pa.array(ids, pa.large_binary()).take(pa.array(index))
+        ends = np.frombuffer(found.buffers()[1], np.int64)[words.offsets.to_numpy()[1:]] // 4
+        return np.frombuffer(found.buffers()[2] or b"", "<u4", ends[-1] if len(ends) else 0), ends
+
+    def _of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, each with a space before it; none for what begins with white space."""
+        ids = list(map(self.known.get, words))
+        new = {}
+        for place in (i for i, own in enumerate(ids) if own is None):
+            word = words[place]
+            ids[place] = b"" if not word or word[0].isspace() else self.older.get(word)
+            if ids[place]:
+                self.known[word] = ids[place]
+            elif ids[place] is None:
+                new[word] = place
+        for word, own in self.fresh_words(list(new)).items():
+            ids[new[word]] = own
+            if len(word) <= LONGEST_WORD:
+                self.known[word] = own
         if len(self.known) > REMEMBERED_WORDS:
             self.older, self.known = self.known, {}
         return ids
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, little-endian unsigned 32-bit."""
+        ids, ends = self.encode_column(pa.array(texts, pa.string()))
+        return _cut(ids, [0, *ends[:-1].tolist()], ends.tolist())
+
     def encode(self, text: str) -> bytes:
         """The ids of a text, little-endian unsigned 32-bit."""
         return self.encode_all([text])[0]

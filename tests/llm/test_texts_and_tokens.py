@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -209,3 +210,15 @@ def test_forgotten_and_remembered_words_have_the_same_ids(tokenizers_dir, monkey
     for text in ("the one two three four", "the five two", "the one six seven eight", "two three the nine") * 2:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
     assert len(encoder.known) + len(encoder.older) < 13
+
+
+def test_a_column_is_encoded_without_a_step_for_each_word(tokenizers_dir, monkeypatch):
+    encoder = tokens.WordEncoder(f"{tokenizers_dir}/word_bpe_49k.json")
+    asked = []
+    of_words = encoder._of_words
+    monkeypatch.setattr(encoder, "_of_words", lambda words: asked.extend(words) or of_words(words))
+    texts = ["the same few words " * 500, None, "", "more of  the same"]
+    ids, ends = encoder.encode_column(pa.array(texts))
+    whole = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert ids.tolist() == sum(whole, []) and ends.tolist() == np.cumsum([len(own) for own in whole]).tolist()
+    assert len(asked) == len(set(asked)) < 10
