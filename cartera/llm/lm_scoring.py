@@ -11,9 +11,7 @@ too, where the data are: each task improves a copy on its part of the texts, and
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,30 +33,37 @@ COMMON = 1e-6
 TEXT_END = b"\n"
 #: How much of a word's probability is its frequency in training texts; the rest is its subwords' by the attention model.
 WORDS_SHARE = 0.6
-#: Distinct words that a task counts before it passes them on, or remembers the spelling of.
-COUNTED_WORDS, SPELLED_WORDS = 500_000, 400_000
+#: Words with their counts that a task gathers before it passes them on, and words that it remembers the spelling of.
+COUNTED_WORDS, SPELLED_WORDS = 1_500_000, 400_000
 #: Symbols that several ids share: 16 for ids that begin a word and 16 for the others, by frequency.
 SHARED = 32
 
 
-def _words(part: pa.RecordBatch) -> list[list[bytes]]:
-    # Bytes are lower-cased in A-Z only, and split at ASCII white space.
-    return [text.lower().split() for text in part.column("text").cast(pa.binary()).to_pylist()]
+def _words(part: pa.RecordBatch) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of a batch's texts in a row, and where each text's words end."""
+    # Both functions leave all but ASCII as it is; white space at either end of a text gives an empty piece.
+    split = pc.ascii_split_whitespace(pc.ascii_lower(part.column("text")))
+    pieces = split.flatten()
+    full = pc.not_equal(pieces, "")
+    ends = np.cumsum(np.append(0, full.to_numpy(zero_copy_only=False)))[split.offsets.to_numpy()[1:]]
+    return pieces.filter(full), ends
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each word occurs in the texts: word, n."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter()
-        flushed = lambda: pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()).cast(pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+        held, size = [], 0
+        summed = lambda: pa.concat_tables(held).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
         for part in (part for batch in batches for part in parts(batch)):
-            for words in _words(part):
-                found.update(words)
-            if len(found) > COUNTED_WORDS:
-                yield flushed()
-                found.clear()
-        yield flushed()
+            found = _words(part)[0].value_counts()
+            held.append(pa.table({"word": found.field("values"), "n": found.field("counts")}))
+            size += len(found)
+            if size > COUNTED_WORDS:
+                yield from summed()
+                held, size = [], 0
+        if held:
+            yield from summed()
 
     return docs.select(whole_text(F.col("text")).alias("text")).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -151,17 +156,19 @@ class Speller:
         return symbols, np.array(among, "f8"), np.array(n, "f8")
 
 
-def _tokens(part: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
-    """The words of a batch's texts in a row, each text with its end, and where each text's tokens end."""
-    texts = _words(part)
-    for words in texts:
-        words.append(TEXT_END)
-    return list(chain.from_iterable(texts)), np.cumsum([len(words) for words in texts], dtype=np.int64)
+def _tokens(part: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of a batch with a text's end, which of them stands at each place of the texts, each text with its end, and where each text's places end."""
+    words, ends = _words(part)
+    coded = words.dictionary_encode()
+    places = np.insert(coded.indices.to_numpy(), ends, len(coded.dictionary))
+    return [*coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist(), TEXT_END], places, ends + 1 + np.arange(len(ends))
 
 
-def _joined(symbols: list[bytes], ends: np.ndarray) -> list[bytes]:
-    """Each text's symbols without its end."""
-    return [b"".join(symbols[a : b - 1]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+def _joined(symbols: pa.LargeBinaryArray, ends: np.ndarray) -> list[bytes]:
+    """Each text's symbols without its end; ``symbols`` is no slice of another array."""
+    at = np.append(0, np.cumsum(pc.binary_length(symbols).to_numpy()))
+    data = symbols.buffers()[2].to_pybytes()
+    return [data[a:b] for a, b in zip(at[np.append(0, ends[:-1])].tolist(), at[ends - 1].tolist())]
 
 
 def _blocks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -242,8 +249,9 @@ def lm_scores(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def in_symbols(batches):
         for part in (part for batch in batches for part in parts(batch)):
-            tokens, ends = _tokens(part)
-            yield pa.RecordBatch.from_arrays([part.column("turn"), pa.array(_joined(without_counts.value.spell(tokens)[0], ends), pa.binary())], ["turn", "symbols"])
+            tokens, places, ends = _tokens(part)
+            symbols = pa.array(without_counts.value.spell(tokens)[0], pa.large_binary()).take(pa.array(places))
+            yield pa.RecordBatch.from_arrays([part.column("turn"), pa.array(_joined(symbols, ends), pa.binary())], ["turn", "symbols"])
 
     turns = taught.select("text", share("trains ").alias("turn"))
     weights = train(stored(turns.mapInArrow(in_symbols, "turn long, symbols binary"), "symbols"), table)
@@ -256,18 +264,19 @@ def lm_scores(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def scored(batches):
         speller, table, weights = model.value
         for part in (part for batch in batches for part in parts(batch)):
-            tokens, ends = _tokens(part)
+            tokens, places, ends = _tokens(part)
             symbols, among, n = speller.spell(tokens)
+            symbols, among, n = pa.array(symbols, pa.large_binary()).take(pa.array(places)), among[places], n[places]
             read, wanted, _ = _blocks(_joined(symbols, ends))
             logs = attention.log_probabilities(weights, table, read, wanted)[wanted != PAD]
-            sizes = np.fromiter(map(len, symbols), np.int64, len(symbols))
+            sizes = pc.binary_length(symbols).to_numpy()
             spelled = np.add.reduceat(logs, np.cumsum(sizes) - sizes, dtype="f8") / np.log(10) + among
             text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
             rare = np.isnan(n)
             added = lambda values: pa.array(np.bincount(text[~rare], values, len(ends)))
             own = np.flatnonzero(rare)
             starts = np.searchsorted(text[own], np.arange(len(ends) + 1))
-            rare_words = pa.StructArray.from_arrays([pa.array([tokens[i] for i in own.tolist()], pa.binary()).cast(pa.string()), pa.array(spelled[own])], ["word", "spelled"])
+            rare_words = pa.StructArray.from_arrays([pa.array(tokens, pa.binary()).take(pa.array(places[own])).cast(pa.string()), pa.array(spelled[own])], ["word", "spelled"])
             columns = {
                 "row": part.column("row"), "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
                 "n_tokens": pa.array(np.diff(ends, prepend=0)),
